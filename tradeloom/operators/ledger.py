@@ -89,6 +89,18 @@ def _check_code() -> Column:
     )
 
 
+def fold_input(parsed_known: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Parsed requests with a parsed account number, checked and ready for the fold."""
+    joined = parsed_known.join(broadcast_if_small(_account_master(accounts)), "account_no", "left")
+    return joined.select(
+        "account_no", "seq", "kind", "amount", "date_text", "method", "requested_at", "name",
+        _check_code().cast("int").alias("check_code"),
+        F.coalesce(F.col("kind").isin(*DEBIT_KINDS), F.lit(False)).alias("is_debit"),
+        cents(F.col("amount")).alias("amount_cents"),
+        cents(F.col("opening_balance")).alias("opening_cents"),
+    )
+
+
 def replay(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Outcome of every request: status and the balance after it.
 
@@ -99,15 +111,8 @@ def replay(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     parsed = parse_requests(requests)
     unparsable = parsed.where(F.col("account_no").isNull())
     known = parsed.where(F.col("account_no").isNotNull()).repartition("account_no")
-    joined = known.join(broadcast_if_small(_account_master(accounts)), "account_no", "left")
-    fold_input = joined.select(
-        "account_no", "seq", "kind", "amount", "date_text", "method", "requested_at", "name",
-        _check_code().cast("int").alias("check_code"),
-        F.coalesce(F.col("kind").isin(*DEBIT_KINDS), F.lit(False)).alias("is_debit"),
-        cents(F.col("amount")).alias("amount_cents"),
-        cents(F.col("opening_balance")).alias("opening_cents"),
-    ).sortWithinPartitions("account_no", "seq")
-    kept = [f for f in fold_input.schema.fields if f.name not in fold.FOLD_INPUTS or f.name == "account_no"]
+    fold_input_rows = fold_input(known, accounts).sortWithinPartitions("account_no", "seq")
+    kept = [f for f in fold_input_rows.schema.fields if f.name not in fold.FOLD_INPUTS or f.name == "account_no"]
     out_schema = T.StructType(
         kept
         + [
@@ -116,7 +121,7 @@ def replay(accounts: DataFrame, requests: DataFrame) -> DataFrame:
             T.StructField("posting_no", T.LongType()),
         ]
     )
-    folded = fold_input.mapInArrow(fold.fold_partition, out_schema).select(
+    folded = fold_input_rows.mapInArrow(fold.fold_partition, out_schema).select(
         "seq", "account_no", "kind", "amount", "status",
         from_cents(F.col("balance_cents")).alias("balance_after"),
         "date_text", "method", "requested_at", "name", "posting_no",

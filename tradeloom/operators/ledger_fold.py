@@ -36,6 +36,17 @@ _STATIC_STATUS = {BALANCE_OK: STATUS_OK, REJECT_INPUT: STATUS_INPUT, REJECT_AMOU
 FOLD_INPUTS = ("account_no", "check_code", "is_debit", "amount_cents", "opening_cents")
 
 
+def step(balance: int, code: int, is_debit: bool, amount: int) -> tuple[str, int, bool]:
+    """One request against a known account: (status, balance after, posted)."""
+    if code == PENDING:
+        if is_debit:
+            if amount > balance:
+                return STATUS_INSUFFICIENT, balance, False
+            return STATUS_OK, balance - amount, True
+        return STATUS_OK, balance + amount, True
+    return _STATIC_STATUS[code], balance, False
+
+
 def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply requests of a partition sorted by (account_no, seq).
 
@@ -65,23 +76,10 @@ def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 current = accounts[i]
                 balance = openings[i]
                 postings = 0
-            if code == PENDING:
-                amount = amounts[i]
-                if debits[i]:
-                    if amount > balance:
-                        status[i] = STATUS_INSUFFICIENT
-                    else:
-                        balance -= amount
-                        postings += 1
-                        status[i] = STATUS_OK
-                        posting_out[i] = postings
-                else:
-                    balance += amount
-                    postings += 1
-                    status[i] = STATUS_OK
-                    posting_out[i] = postings
-            else:
-                status[i] = _STATIC_STATUS[code]
+            status[i], balance, posted = step(balance, code, debits[i], amounts[i])
+            if posted:
+                postings += 1
+                posting_out[i] = postings
             balance_out[i] = balance
         keep = [name for name in batch.schema.names if name not in FOLD_INPUTS or name == "account_no"]
         columns = [batch.column(name) for name in keep]

@@ -78,19 +78,10 @@ def with_known_investor(trades: DataFrame, investors: DataFrame) -> DataFrame:
     return joined.withColumn("known_investor", F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
 
 
-def validate_trades(trades: DataFrame, investors: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every trades row with ``accepted``, sorted ``reasons`` and typed fields.
-
-    Typed fields: ``trade_day`` and ``settlement_day`` (dates) and
-    ``side_code`` (BUY or SELL); they are NULL where the text does not parse.
-    """
-    missing = [c for c in TRADE_COLUMNS if c not in trades.columns]
-    if missing:
-        raise ValueError(f"trades input lacks columns {missing}")
-    checked = with_known_investor(with_first_arrival(trades.select(*TRADE_COLUMNS)), investors)
+def _typed_with_reasons(checked: DataFrame, as_of, duplicate: Column | None) -> DataFrame:
     trade_text = F.col("trade_date")
     reasons = F.array(
-        F.when(~F.col("first_arrival"), F.lit(DUPLICATE_TRADE)),
+        F.when(duplicate, F.lit(DUPLICATE_TRADE)) if duplicate is not None else F.lit(None).cast("string"),
         F.when(normalized_side("side").isNull(), F.lit(BAD_SIDE)),
         F.when(~quantity_ok(F.col("quantity")), F.lit(BAD_QUANTITY)),
         F.when(~price_ok(F.col("price")), F.lit(BAD_PRICE)),
@@ -110,6 +101,30 @@ def validate_trades(trades: DataFrame, investors: DataFrame, as_of=DEFAULT_AS_OF
     ).withColumn("accepted", F.size("reasons") == 0)
 
 
+def _check_schema(trades: DataFrame) -> None:
+    missing = [c for c in TRADE_COLUMNS if c not in trades.columns]
+    if missing:
+        raise ValueError(f"trades input lacks columns {missing}")
+
+
+def validate_trades(trades: DataFrame, investors: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Every trades row with ``accepted``, sorted ``reasons`` and typed fields.
+
+    Typed fields: ``trade_day`` and ``settlement_day`` (dates) and
+    ``side_code`` (BUY or SELL); they are NULL where the text does not parse.
+    """
+    _check_schema(trades)
+    checked = with_known_investor(with_first_arrival(trades.select(*TRADE_COLUMNS)), investors)
+    return _typed_with_reasons(checked, as_of, ~F.col("first_arrival"))
+
+
+def validate_row_rules(trades: DataFrame, investors: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``validate_trades`` without the duplicate check: every rule that needs only the row
+    and the investor master, so it also runs on a stream."""
+    _check_schema(trades)
+    return _typed_with_reasons(with_known_investor(trades.select(*TRADE_COLUMNS), investors), as_of, None)
+
+
 def accepted_trades(validated: DataFrame) -> DataFrame:
     """Accepted rows with trade_date as a date and side as BUY or SELL."""
     return validated.where("accepted").select(

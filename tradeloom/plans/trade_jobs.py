@@ -160,3 +160,28 @@ def land_trades_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     table = write_validated(validated_trades(spark, data_dir), f"{run}/validated")
     accepted_table = validation.accepted_trades(table.where("accepted"))
     return land_partitioned(accepted_table, f"{run}/trades_by_date")
+
+
+def broker_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker files mapped onto one trade schema; bad lines go to a quarantine table."""
+    from tradeloom.sources import broker_files
+
+    trades, quarantine = broker_files.ingest(read_table(spark, data_dir, "trade_file_lines"))
+    quarantine.write.mode("errorifexists").parquet(f"{new_run_dir(spark, 'broker_ingest')}/quarantine")
+    return trades
+
+
+def daily_trade_files_union(spark: SparkSession, data_dir: str, layout: str = "kestrel") -> DataFrame:
+    """All daily files of one layout read together as one table, tagged by file name."""
+    from tradeloom.sources import broker_files
+
+    layouts = broker_files.load_layouts()
+    lines = read_table(spark, data_dir, "trade_file_lines").where(F.col("broker") == layout)
+    trades, _ = broker_files.ingest(lines, {layout: layouts[layout]})
+    return trades.drop("broker")
+
+
+def file_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tradeloom.sources import broker_files
+
+    return broker_files.file_record_counts(read_table(spark, data_dir, "trade_file_lines"))
