@@ -144,3 +144,13 @@ def open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     for row in result.where(F.col("status") == "DUPLICATE_ACCOUNT").select("seq", "account_no").limit(100).collect():
         log.warning("application %s: account %s is already taken", row["seq"], row["account_no"])
     return result
+
+
+def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud scores of money requests; the held-out AUC is logged and written beside them."""
+    from tradeloom.operators import models
+
+    scores, auc = models.fraud_risk(_requests(spark, data_dir), _accounts(spark, data_dir))
+    run = new_run_dir(spark, "fraud_model")
+    spark.createDataFrame([(float(auc),)], "heldout_auc double").write.parquet(f"{run}/metrics")
+    return scores

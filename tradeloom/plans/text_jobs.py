@@ -95,3 +95,13 @@ def custom_keyed_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("quantities") > 0, F.col("quantity")).alias("quantity"),
         F.when(F.col("values") > 0, (F.col("value_cents").cast("decimal(38,0)") / 100).cast(WIDE_MONEY)).alias("value"),
     )
+
+
+def review_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted ratings of usable reviews; the held-out accuracy is logged and written beside them."""
+    from tradeloom.operators import models
+
+    scores, accuracy = models.review_rating(_reviews(spark, data_dir))
+    run = new_run_dir(spark, "rating_model")
+    spark.createDataFrame([(float(accuracy),)], "heldout_accuracy double").write.parquet(f"{run}/metrics")
+    return scores
