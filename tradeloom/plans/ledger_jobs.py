@@ -154,3 +154,28 @@ def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "fraud_model")
     spark.createDataFrame([(float(auc),)], "heldout_auc double").write.parquet(f"{run}/metrics")
     return scores
+
+
+# Reference SQL (DuckDB dialect) for the stateless request checks.
+
+RESOLVE_ACCOUNTS_SQL = """
+WITH p AS (
+    SELECT seq, CASE WHEN regexp_full_match(trim(account_no_text), '[0-9]+')
+                     THEN TRY_CAST(trim(account_no_text) AS BIGINT) END AS account_no
+    FROM bank_requests
+)
+SELECT p.seq, p.account_no,
+       CASE WHEN p.account_no IS NULL THEN 'INVALID_INPUT'
+            WHEN a.account_no IS NULL THEN 'CUSTOMER_NOT_FOUND' ELSE 'FOUND' END AS resolution
+FROM p LEFT JOIN bank_accounts a ON a.account_no = p.account_no
+"""
+
+PARSE_REQUEST_AMOUNTS_SQL = """
+WITH p AS (
+    SELECT seq, amount_text,
+           CASE WHEN regexp_full_match(trim(amount_text), '-?[0-9]+(\\.[0-9]{1,2})?')
+                THEN CAST(trim(amount_text) AS DECIMAL(18,2)) END AS amount
+    FROM bank_requests
+)
+SELECT seq, amount, amount_text IS NOT NULL AND amount IS NULL AS invalid_input FROM p
+"""

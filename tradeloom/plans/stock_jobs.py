@@ -71,3 +71,61 @@ def top_return_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.sector_daily_summary(stock_table(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names),
+# kept as an independent statement of what the stock jobs return.
+
+PARSED_BARS_SQL = """
+WITH raw AS (
+    SELECT bar_id, company, sector, trim(trade_date) AS d, trim(open_price) AS o, trim(close_price) AS c,
+           trim(volume) AS v
+    FROM price_bars
+), ok AS (
+    SELECT bar_id, company, sector,
+           CAST(try_strptime(d, '%Y-%m-%d') AS DATE) AS trade_date,
+           CAST(o AS DECIMAL(30,12)) AS o, CAST(c AS DECIMAL(30,12)) AS c, CAST(v AS BIGINT) AS volume
+    FROM raw
+    WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(d, '%Y-%m-%d') IS NOT NULL
+      AND regexp_full_match(o, '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(c, '-?[0-9]+(\\.[0-9]+)?')
+      AND regexp_full_match(v, '[0-9]+')
+), cents AS (
+    SELECT *, CAST(round((c - o) * 1000000) AS HUGEINT) AS dd, CAST(round(o * 1000000) AS HUGEINT) AS oo FROM ok
+)
+SELECT bar_id AS trade_id, company, sector, trade_date,
+       CAST(round(o, 2) AS DECIMAL(18,2)) AS open_price,
+       CAST(round(c, 2) AS DECIMAL(18,2)) AS close_price,
+       volume,
+       CAST(round(c - o, 2) AS DECIMAL(18,2)) AS price_change,
+       CASE WHEN oo = 0 THEN NULL
+            ELSE CAST(sign(dd) * sign(oo) * ((abs(dd) * 20000 + abs(oo)) // (2 * abs(oo))) AS DECIMAL(38,0)) / 100
+       END::DECIMAL(18,2) AS return_percentage,
+       CASE WHEN volume > 100000 THEN 'HIGH' ELSE 'NORMAL' END AS volume_category
+FROM cents
+"""
+
+STOCK_ETL_LOAD_SQL = PARSED_BARS_SQL
+
+STOCK_TABLE_SQL = f"SELECT DISTINCT * FROM ({PARSED_BARS_SQL})"
+
+STOCK_BAR_QUARANTINE_SQL = """
+WITH r AS (
+    SELECT bar_id, list_sort(list_filter([
+        CASE WHEN NOT (regexp_full_match(trim(trade_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       AND try_strptime(trim(trade_date), '%Y-%m-%d') IS NOT NULL) THEN 'BAD_DATE' END,
+        CASE WHEN NOT regexp_full_match(trim(open_price), '-?[0-9]+(\\.[0-9]+)?') THEN 'BAD_OPEN' END,
+        CASE WHEN NOT regexp_full_match(trim(close_price), '-?[0-9]+(\\.[0-9]+)?') THEN 'BAD_CLOSE' END,
+        CASE WHEN volume IS NULL OR NOT regexp_full_match(trim(volume), '[0-9]+') THEN 'BAD_VOLUME' END
+    ], x -> x IS NOT NULL)) AS reasons
+    FROM price_bars
+)
+SELECT bar_id, reasons FROM r WHERE len(reasons) > 0
+"""
+
+SECTOR_DAILY_SUMMARY_SQL = f"""
+SELECT sector, trade_date, count(*) AS bars,
+       count(*) FILTER (WHERE volume_category = 'HIGH') AS high_volume_bars,
+       CAST(sum(volume) AS BIGINT) AS total_volume,
+       avg(CAST(return_percentage AS DOUBLE)) AS avg_return
+FROM ({STOCK_TABLE_SQL}) GROUP BY sector, trade_date
+"""

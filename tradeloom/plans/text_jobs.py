@@ -105,3 +105,12 @@ def review_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "rating_model")
     spark.createDataFrame([(float(accuracy),)], "heldout_accuracy double").write.parquet(f"{run}/metrics")
     return scores
+
+
+# Reference SQL (DuckDB dialect) for the whitespace word count.
+
+TEXT_WORD_COUNT_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM reviews)
+GROUP BY word
+"""

@@ -185,3 +185,29 @@ def file_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from tradeloom.sources import broker_files
 
     return broker_files.file_record_counts(read_table(spark, data_dir, "trade_file_lines"))
+
+
+# Reference SQL (DuckDB dialect) for the row checks and the raw totals.
+
+CHECK_QUANTITY_SQL = "SELECT ingest_seq, coalesce(quantity > 0, false) AS passed FROM trades"
+CHECK_PRICE_SQL = "SELECT ingest_seq, coalesce(price >= 0, false) AS passed FROM trades"
+CHECK_PAN_SQL = "SELECT ingest_seq, coalesce(trim(pan) <> '', false) AS passed FROM trades"
+CHECK_TRADE_DATE_SQL = """
+SELECT ingest_seq,
+       coalesce(regexp_full_match(trim(trade_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                AND try_strptime(trim(trade_date), '%Y-%m-%d') IS NOT NULL, false) AS passed
+FROM trades
+"""
+CHECK_INVESTOR_SQL = """
+SELECT t.ingest_seq, t.investor_id IS NOT NULL AND EXISTS (
+    SELECT 1 FROM investors i WHERE i.investor_id = t.investor_id) AS passed
+FROM trades t
+"""
+DUPLICATE_TRADE_IDS_SQL = """
+SELECT ingest_seq, trade_id, ingest_seq = min(ingest_seq) OVER (PARTITION BY trade_id) AS passed FROM trades
+"""
+TRADE_TOTALS_BY_SECURITY_SQL = """
+SELECT security, count(*) AS trades, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(quantity * price) AS DECIMAL(38,2)) AS value
+FROM trades GROUP BY security
+"""
