@@ -10,6 +10,7 @@ the same job again with the same folders resumes instead of recounting.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.operators import ledger
 from tradeloom.session import new_run_dir
@@ -40,7 +41,8 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_validation_stream(spark: SparkSession, trades: DataFrame, investors: DataFrame, run: str) -> DataFrame:
     trade_stream.start_validation_stream(trades, investors, f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/out/validated").select("ingest_seq", "trade_id", "accepted", "reasons")
+    validated = spark.read.parquet(f"{run}/out/validated")
+    return validated.select("ingest_seq", "trade_id", F.col("accepted").cast("boolean").alias("accepted"), "reasons")
 
 
 def stream_trade_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,12 +66,14 @@ def start_validation_stream(trades: DataFrame, investors: DataFrame, out_dir: st
 def start_trade_file_stream(lines: DataFrame, out_dir: str, checkpoint: str, layouts: dict | None = None):
     """Ingest each newly arrived broker file once, by file name, and archive its lines.
 
-    Per batch: keep each (file_name, line_no) of its first delivery (smallest
-    line_id), drop file names already processed by earlier batches, map the
-    lines with the broker layouts, and write rows, processed names and an
-    archive copy of the raw lines under the batch id. The processed-names
-    table is read only for earlier batch ids, so replaying a batch gives the
-    same output.
+    A file's content is its first delivery: per (file_name, line_no) the line
+    with the smallest line_id. Each batch keeps the first line of every key
+    it holds, drops keys already taken by earlier batches (so a file
+    delivered again under the same name adds nothing, and a file whose lines
+    straddle two batches is still complete), maps the lines with the broker
+    layouts, and writes rows, taken keys, processed file names and an archive
+    copy of the raw lines under the batch id. Earlier batches' keys are read
+    only for smaller batch ids, so replaying a batch gives the same output.
     """
     layouts = layouts or broker_files.load_layouts()
 
@@ -79,14 +81,15 @@ def start_trade_file_stream(lines: DataFrame, out_dir: str, checkpoint: str, lay
         spark = batch.sparkSession
         first = Window.partitionBy("file_name", "line_no").orderBy("line_id")
         fresh = batch.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
-        processed_path = f"{out_dir}/processed"
-        if path_exists(spark, processed_path):
-            done = spark.read.parquet(processed_path).where(F.col("batch_id") < batch_id).select("file_name")
-            fresh = fresh.join(done, "file_name", "left_anti")
+        taken_path = f"{out_dir}/taken_lines"
+        if path_exists(spark, taken_path):
+            taken = spark.read.parquet(taken_path).where(F.col("batch_id") < batch_id).select("file_name", "line_no")
+            fresh = fresh.join(taken, ["file_name", "line_no"], "left_anti")
         trades, quarantine = broker_files.ingest(fresh, layouts)
         trades.write.mode("overwrite").parquet(f"{out_dir}/trades/batch_id={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        fresh.select("file_name").distinct().write.mode("overwrite").parquet(f"{processed_path}/batch_id={batch_id}")
+        fresh.select("file_name", "line_no").write.mode("overwrite").parquet(f"{taken_path}/batch_id={batch_id}")
+        fresh.select("file_name").distinct().write.mode("overwrite").parquet(f"{out_dir}/processed_files/batch_id={batch_id}")
         fresh.write.mode("overwrite").parquet(f"{out_dir}/archive/batch_id={batch_id}")
 
     return (
