@@ -64,19 +64,19 @@ def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[s
     struct of ``sell_fields`` and ``quantity``.
     """
     is_buy = F.col("side") == "BUY"
+    is_matched_sell = ~is_buy & (F.col("matched_after") > F.col("matched_before"))
     buy_struct = F.struct(*[F.col(c) for c in buy_fields])
     sell_struct = F.struct(*[F.col(c) for c in sell_fields])
-    buy_points = positions.where(is_buy).select(
-        *keys, (F.col("bought") - F.col("qty")).alias("pos"), F.lit(0).alias("point_kind"),
-        buy_struct.alias("buy"), F.lit(None).cast(struct_type(positions, sell_fields)).alias("sell"),
-        "matched_total",
-    )
-    sell_points = positions.where(~is_buy & (F.col("matched_after") > F.col("matched_before"))).select(
-        *keys, F.col("matched_before").alias("pos"), F.lit(1).alias("point_kind"),
-        F.lit(None).cast(struct_type(positions, buy_fields)).alias("buy"), sell_struct.alias("sell"),
+    # Every event starts at most one interval, so one projection (no union)
+    # turns events into interval start points and keeps the key partitioning.
+    points = positions.where(is_buy | is_matched_sell).select(
+        *keys,
+        F.when(is_buy, F.col("bought") - F.col("qty")).otherwise(F.col("matched_before")).alias("pos"),
+        F.when(is_buy, F.lit(0)).otherwise(F.lit(1)).alias("point_kind"),
+        F.when(is_buy, buy_struct).alias("buy"),
+        F.when(~is_buy, sell_struct).alias("sell"),
         "matched_total",
     )
-    points = buy_points.unionByName(sell_points)
     order = [F.col("pos"), F.col("point_kind")]
     run = _running(keys, order)
     ordered = Window.partitionBy(*keys).orderBy(*order)
@@ -94,11 +94,6 @@ def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[s
     )
 
 
-def struct_type(df: DataFrame, fields: Sequence[str]) -> str:
-    """DDL type of a struct of the given columns, for typed NULL placeholders."""
-    return "struct<" + ",".join(f"{f}:{df.schema[f].dataType.simpleString()}" for f in fields) + ">"
-
-
 def trade_events(accepted: DataFrame) -> DataFrame:
     """Accepted trades as FIFO events with whole-share quantities."""
     return accepted.select(

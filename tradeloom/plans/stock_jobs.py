@@ -116,7 +116,7 @@ WITH r AS (
         CASE WHEN NOT regexp_full_match(trim(open_price), '-?[0-9]+(\\.[0-9]+)?') THEN 'BAD_OPEN' END,
         CASE WHEN NOT regexp_full_match(trim(close_price), '-?[0-9]+(\\.[0-9]+)?') THEN 'BAD_CLOSE' END,
         CASE WHEN volume IS NULL OR NOT regexp_full_match(trim(volume), '[0-9]+') THEN 'BAD_VOLUME' END
-    ], x -> x IS NOT NULL)) AS reasons
+    ], lambda x: x IS NOT NULL)) AS reasons
     FROM price_bars
 )
 SELECT bar_id, reasons FROM r WHERE len(reasons) > 0
