@@ -274,9 +274,8 @@ def request_status_daily(replayed: DataFrame) -> DataFrame:
 def approx_daily_active_accounts(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct parsed account numbers per request day."""
     parsed = requests.select(F.to_date("requested_at").alias("day"), parse_digits("account_no_text").alias("account_no"))
-    return parsed.where(F.col("account_no").isNotNull()).groupBy("day").agg(
-        F.approx_count_distinct("account_no", rsd).alias("active_accounts")
-    )
+    # NULL account numbers are not counted, but their day still gets a row.
+    return parsed.groupBy("day").agg(F.approx_count_distinct("account_no", rsd).alias("active_accounts"))
 
 
 def post_deposits(accounts: DataFrame, requests: DataFrame) -> DataFrame:

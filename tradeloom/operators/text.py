@@ -18,6 +18,11 @@ from tradeloom.functions.tokens import whitespace_tokens, word_tokens
 from tradeloom.sources import reviews as review_source
 
 
+def tokenize(texts: DataFrame, text_col: str) -> DataFrame:
+    """Table function: one (token, 1) row per lower-cased word token of each text."""
+    return texts.select(F.explode(word_tokens(text_col)).alias("token"), F.lit(1).alias("one"))
+
+
 def word_count(texts: DataFrame, text_col: str) -> DataFrame:
     """Lower-cased word tokens and their counts."""
     tokens = texts.select(F.explode(word_tokens(text_col)).alias("word"))
