@@ -4,6 +4,8 @@ import collections
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+
 from tradeloom.operators import lots, tax, validation
 from tradeloom.sources.tables import read_table
 
@@ -69,14 +71,21 @@ def test_oversold_sells_never_match_later_buys(spark):
     assert {r["buy_trade_id"]: r["remaining_quantity"] for r in lots.fifo_open_lots(df).collect()} == {4: 10}
 
 
-def test_fifo_matches_queue_model_on_whole_table(spark, small_dir):
-    trades = validation.accepted_trades(validation.validate_trades(
-        read_table(spark, small_dir, "trades"), read_table(spark, small_dir, "investors")))
+@pytest.fixture(scope="module")
+def accepted_small(spark, small_dir):
+    return validation.accepted_trades(validation.validate_trades(
+        read_table(spark, small_dir, "trades"), read_table(spark, small_dir, "investors"))).cache()
+
+
+@pytest.mark.parametrize("chunk_rows", [lots.CHUNK_ROWS, 3, 1])
+def test_fifo_matches_queue_model_on_whole_table(spark, accepted_small, chunk_rows):
+    trades = accepted_small
     acc = trades.select("investor_id", "isin", "trade_id", "trade_date", "side", "quantity", "price").collect()
     matches, unmatched, open_lots = queue_model(acc)
-    assert {(r["buy_trade_id"], r["sell_trade_id"]): r["quantity"] for r in lots.fifo_matches(trades).collect()} == matches
-    assert {r["sell_trade_id"]: r["unmatched_quantity"] for r in lots.unmatched_sells(trades).collect()} == unmatched
-    assert {r["buy_trade_id"]: r["remaining_quantity"] for r in lots.fifo_open_lots(trades).collect()} == open_lots
+    got = {(r["buy_trade_id"], r["sell_trade_id"]): r["quantity"] for r in lots.fifo_matches(trades, chunk_rows).collect()}
+    assert got == matches
+    assert {r["sell_trade_id"]: r["unmatched_quantity"] for r in lots.unmatched_sells(trades, chunk_rows).collect()} == unmatched
+    assert {r["buy_trade_id"]: r["remaining_quantity"] for r in lots.fifo_open_lots(trades, chunk_rows).collect()} == open_lots
     # Repartitioning the input changes nothing.
     shuffled = trades.repartition(13)
     assert lots.fifo_matches(shuffled).count() == len(matches)

@@ -30,67 +30,136 @@ from tradeloom.functions.parsing import MONEY, WIDE_MONEY, ratio_half_up
 KEYS = ["investor_id", "isin"]
 
 
+# Rows sharing a chunk: events with equal order columns up to the last one,
+# whose last order value falls in one block of this many values.
+CHUNK_ROWS = 1 << 16
+
+
 def _running(keys: Sequence[str], order: Sequence[Column | str]):
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def fifo_positions(events: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Adds running quantities to buy/sell events.
+def _chunk(order: Sequence[str], chunk_rows: int) -> Column:
+    *head, last = order
+    return F.struct(*[F.col(c) for c in head], F.expr(f"{last} div {chunk_rows}").alias("_block"))
+
+
+def fifo_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Adds running quantities to buy/sell events, without sorting a whole key in one task.
 
     ``events`` has ``side`` (BUY or SELL) and ``qty`` (positive). Adds
     ``bought`` (B), ``matched_before`` and ``matched_after`` (E before and
-    after the row) and ``matched_total`` (E after the key's last event).
-    A sell matched ``matched_after - matched_before`` shares.
+    after the row), ``matched_total`` (E after the key's last event) and
+    ``_chunk``. A sell matched ``matched_after - matched_before`` shares.
+
+    Running values are computed in two levels: within chunks of at most
+    ``chunk_rows`` consecutive events (a window per key and chunk), then over
+    the per-chunk totals (a window over the much smaller chunk table), whose
+    offsets are joined back. A key with a third of all events is spread over
+    its chunks instead of landing in one task.
     """
-    run = _running(keys, order)
     is_buy = F.col("side") == "BUY"
     zero = F.lit(0).cast(events.schema["qty"].dataType)
-    with_sums = events.withColumn("bought", F.sum(F.when(is_buy, F.col("qty")).otherwise(zero)).over(run)).withColumn(
-        "sold", F.sum(F.when(is_buy, zero).otherwise(F.col("qty"))).over(run)
+    buy_qty = F.when(is_buy, F.col("qty")).otherwise(zero)
+    sell_qty = F.when(is_buy, zero).otherwise(F.col("qty"))
+    chunked = events.withColumn("_chunk", _chunk(order, chunk_rows))
+    local = _running([*keys, "_chunk"], order)
+    local_order = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    rows = (
+        chunked.withColumn("_b", F.sum(buy_qty).over(local))
+        .withColumn("_s", F.sum(sell_qty).over(local))
+        .withColumn("_m", F.max(F.col("_s") - F.col("_b")).over(local))
+        .withColumn("_s_prev", F.lag("_s").over(local_order))
+        .withColumn("_m_prev", F.lag("_m").over(local_order))
+    )
+    chunks = rows.groupBy(*keys, "_chunk").agg(
+        F.sum(buy_qty).alias("_bt"), F.sum(sell_qty).alias("_st"), F.max(F.col("_s") - F.col("_b")).alias("_mx")
     )
-    uncovered = F.greatest(zero, F.max(F.col("sold") - F.col("bought")).over(run))
-    with_matched = with_sums.withColumn("matched_after", F.col("sold") - uncovered)
-    ordered = Window.partitionBy(*keys).orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy("_chunk")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
-    return with_matched.withColumn(
-        "matched_before", F.coalesce(F.lag("matched_after").over(ordered), zero)
-    ).withColumn("matched_total", F.max("matched_after").over(whole))
+    offsets = (
+        chunks.withColumn("_boff", F.coalesce(F.sum("_bt").over(earlier), zero))
+        .withColumn("_soff", F.coalesce(F.sum("_st").over(earlier), zero))
+        .withColumn("_peak", F.col("_soff") + F.col("_mx") - F.col("_boff"))
+        .withColumn("_ubefore", F.greatest(zero, F.coalesce(F.max("_peak").over(earlier), zero)))
+        .withColumn("matched_total", F.sum("_st").over(whole) - F.greatest(zero, F.max("_peak").over(whole)))
+        .select(*keys, "_chunk", "_boff", "_soff", "_ubefore", "matched_total")
+    )
+    joined = rows.join(offsets, [*keys, "_chunk"])
+    base = F.col("_soff") - F.col("_boff")
+    uncovered = F.greatest(F.col("_ubefore"), base + F.col("_m"))
+    uncovered_before = F.greatest(F.col("_ubefore"), base + F.col("_m_prev"))
+    return joined.select(
+        *events.columns,
+        "_chunk",
+        (F.col("_boff") + F.col("_b")).alias("bought"),
+        (F.col("_soff") + F.col("_s") - uncovered).alias("matched_after"),
+        F.when(F.col("_s_prev").isNull(), F.col("_soff") - F.col("_ubefore"))
+        .otherwise(F.col("_soff") + F.col("_s_prev") - uncovered_before)
+        .alias("matched_before"),
+        "matched_total",
+    )
+
+
+def _sweep(points: DataFrame, group: Sequence[str], end_col: str, carried: Sequence[str]) -> DataFrame:
+    """For start points sorted per group, the segment to the next point and the latest of each carried column."""
+    order = [F.col("pos"), F.col("point_kind")]
+    run = _running(group, order)
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    segments = points.select(
+        *group, "pos", end_col,
+        F.lead("pos").over(ordered).alias("next_pos"),
+        *[F.last(c, ignorenulls=True).over(run).alias(c) for c in carried],
+    )
+    end = F.least(F.coalesce(F.col("next_pos"), F.col(end_col)), F.col(end_col))
+    return segments.withColumn("seg_end", end).where(F.col("seg_end") > F.col("pos"))
 
 
 def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[str], sell_fields: Sequence[str]) -> DataFrame:
     """Every (buy, sell) overlap with its quantity, from ``fifo_positions`` output.
 
     Returns the key columns, a ``buy`` struct of ``buy_fields``, a ``sell``
-    struct of ``sell_fields`` and ``quantity``.
+    struct of ``sell_fields`` and ``quantity``. The sweep runs first over
+    chunk ranges (the span of bought shares a chunk's buys cover and the span
+    of matched shares its sells take) to find which buy chunk meets which
+    sell chunk, then over the rows of each meeting pair of chunks. Meeting
+    pairs number at most the chunks of both sides, so every row takes part
+    in a bounded number of small groups.
     """
     is_buy = F.col("side") == "BUY"
     is_matched_sell = ~is_buy & (F.col("matched_after") > F.col("matched_before"))
-    buy_struct = F.struct(*[F.col(c) for c in buy_fields])
-    sell_struct = F.struct(*[F.col(c) for c in sell_fields])
-    # Every event starts at most one interval, so one projection (no union)
-    # turns events into interval start points and keeps the key partitioning.
-    points = positions.where(is_buy | is_matched_sell).select(
-        *keys,
-        F.when(is_buy, F.col("bought") - F.col("qty")).otherwise(F.col("matched_before")).alias("pos"),
-        F.when(is_buy, F.lit(0)).otherwise(F.lit(1)).alias("point_kind"),
-        F.when(is_buy, buy_struct).alias("buy"),
-        F.when(~is_buy, sell_struct).alias("sell"),
-        "matched_total",
+    start = F.when(is_buy, F.col("bought") - F.col("qty")).otherwise(F.col("matched_before"))
+    stop = F.when(is_buy, F.col("bought")).otherwise(F.col("matched_after"))
+    live = positions.where(is_buy | is_matched_sell)
+    spans = live.groupBy(*keys, "_chunk", "side").agg(
+        F.min(start).alias("lo"), F.max(stop).alias("hi"), F.first("matched_total").alias("matched_total")
     )
-    order = [F.col("pos"), F.col("point_kind")]
-    run = _running(keys, order)
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    segments = points.select(
-        *keys,
-        "pos",
+    chunk_points = spans.select(
+        *keys, F.col("lo").alias("pos"), F.when(F.col("side") == "BUY", 0).otherwise(1).alias("point_kind"),
+        F.when(F.col("side") == "BUY", F.col("_chunk")).alias("buy_chunk"),
+        F.when(F.col("side") == "SELL", F.col("_chunk")).alias("sell_chunk"),
         "matched_total",
-        F.lead("pos").over(ordered).alias("next_pos"),
-        F.last("buy", ignorenulls=True).over(run).alias("buy"),
-        F.last("sell", ignorenulls=True).over(run).alias("sell"),
     )
-    end = F.least(F.coalesce(F.col("next_pos"), F.col("matched_total")), F.col("matched_total"))
-    return segments.select(*keys, "buy", "sell", (end - F.col("pos")).alias("quantity")).where(
-        (F.col("quantity") > 0) & F.col("sell").isNotNull() & F.col("buy").isNotNull()
+    meets = _sweep(chunk_points, keys, "matched_total", ["buy_chunk", "sell_chunk"]).where(
+        F.col("buy_chunk").isNotNull() & F.col("sell_chunk").isNotNull()
+    ).select(*keys, "buy_chunk", "sell_chunk", F.col("pos").alias("lo"), F.col("seg_end").alias("hi"))
+    by_side = meets.select(*keys, F.col("buy_chunk").alias("_chunk"), F.lit("BUY").alias("side"), "buy_chunk", "sell_chunk", "lo", "hi")
+    by_side = by_side.unionByName(
+        meets.select(*keys, F.col("sell_chunk").alias("_chunk"), F.lit("SELL").alias("side"), "buy_chunk", "sell_chunk", "lo", "hi")
+    )
+    rows = live.join(by_side, [*keys, "_chunk", "side"]).where((start < F.col("hi")) & (stop > F.col("lo")))
+    group = [*keys, "buy_chunk", "sell_chunk"]
+    points = rows.select(
+        *group, "hi",
+        F.greatest(start, F.col("lo")).alias("pos"),
+        F.when(is_buy, F.lit(0)).otherwise(F.lit(1)).alias("point_kind"),
+        F.when(is_buy, F.struct(*[F.col(c) for c in buy_fields])).alias("buy"),
+        F.when(~is_buy, F.struct(*[F.col(c) for c in sell_fields])).alias("sell"),
+    )
+    segments = _sweep(points, group, "hi", ["buy", "sell"])
+    return segments.select(*keys, "buy", "sell", (F.col("seg_end") - F.col("pos")).alias("quantity")).where(
+        F.col("buy").isNotNull() & F.col("sell").isNotNull()
     )
 
 
@@ -104,9 +173,9 @@ def trade_events(accepted: DataFrame) -> DataFrame:
 TRADE_ORDER = ["trade_date", "trade_id"]
 
 
-def fifo_matches(accepted: DataFrame) -> DataFrame:
+def fifo_matches(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per (buy, sell) pair with matched quantity > 0."""
-    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER)
+    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows)
     pairs = fifo_pairs(positions, KEYS, ["trade_id", "trade_date", "price"], ["trade_id", "trade_date", "price"])
     return pairs.select(
         F.col("buy.trade_id").alias("buy_trade_id"),
@@ -121,9 +190,9 @@ def fifo_matches(accepted: DataFrame) -> DataFrame:
     )
 
 
-def fifo_open_lots(accepted: DataFrame) -> DataFrame:
+def fifo_open_lots(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Buys still open after all sells, with remaining quantity and cost."""
-    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER)
+    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows)
     remaining = F.least(F.col("qty"), F.greatest(F.col("bought") - F.col("matched_total"), F.lit(0)))
     return positions.where(F.col("side") == "BUY").select(
         F.col("trade_id").alias("buy_trade_id"), "investor_id", "isin",
@@ -133,9 +202,9 @@ def fifo_open_lots(accepted: DataFrame) -> DataFrame:
     ).where(F.col("remaining_quantity") > 0)
 
 
-def unmatched_sells(accepted: DataFrame) -> DataFrame:
+def unmatched_sells(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Sells with the quantity FIFO could not cover."""
-    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER)
+    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows)
     matched = F.col("matched_after") - F.col("matched_before")
     return positions.where(F.col("side") == "SELL").select(
         F.col("trade_id").alias("sell_trade_id"), "investor_id", "isin",
