@@ -77,15 +77,17 @@ def accepted_small(spark, small_dir):
         read_table(spark, small_dir, "trades"), read_table(spark, small_dir, "investors"))).cache()
 
 
-@pytest.mark.parametrize("chunk_rows", [lots.CHUNK_ROWS, 3, 1])
-def test_fifo_matches_queue_model_on_whole_table(spark, accepted_small, chunk_rows):
+@pytest.mark.parametrize("chunk_rows,max_key_rows", [(lots.CHUNK_ROWS, lots.MAX_KEY_ROWS), (lots.CHUNK_ROWS, 0), (3, 0), (1, 0)])
+def test_fifo_matches_queue_model_on_whole_table(spark, accepted_small, chunk_rows, max_key_rows):
     trades = accepted_small
     acc = trades.select("investor_id", "isin", "trade_id", "trade_date", "side", "quantity", "price").collect()
     matches, unmatched, open_lots = queue_model(acc)
-    got = {(r["buy_trade_id"], r["sell_trade_id"]): r["quantity"] for r in lots.fifo_matches(trades, chunk_rows).collect()}
+    got = {(r["buy_trade_id"], r["sell_trade_id"]): r["quantity"] for r in lots.fifo_matches(trades, chunk_rows, max_key_rows).collect()}
     assert got == matches
-    assert {r["sell_trade_id"]: r["unmatched_quantity"] for r in lots.unmatched_sells(trades, chunk_rows).collect()} == unmatched
-    assert {r["buy_trade_id"]: r["remaining_quantity"] for r in lots.fifo_open_lots(trades, chunk_rows).collect()} == open_lots
+    unmatched_got = lots.unmatched_sells(trades, chunk_rows, max_key_rows).collect()
+    assert {r["sell_trade_id"]: r["unmatched_quantity"] for r in unmatched_got} == unmatched
+    open_got = lots.fifo_open_lots(trades, chunk_rows, max_key_rows).collect()
+    assert {r["buy_trade_id"]: r["remaining_quantity"] for r in open_got} == open_lots
     # Repartitioning the input changes nothing.
     shuffled = trades.repartition(13)
     assert lots.fifo_matches(shuffled).count() == len(matches)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.parsing import MONEY, WIDE_MONEY, ratio_half_up
+from tradeloom.session import cut_lineage
 
 KEYS = ["investor_id", "isin"]
 
@@ -44,8 +45,8 @@ def _chunk(order: Sequence[str], chunk_rows: int) -> Column:
     return F.struct(*[F.col(c) for c in head], F.expr(f"{last} div {chunk_rows}").alias("_block"))
 
 
-def fifo_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Adds running quantities to buy/sell events, without sorting a whole key in one task.
+def _chunked_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int) -> DataFrame:
+    """Running quantities computed without sorting a whole key in one task.
 
     ``events`` has ``side`` (BUY or SELL) and ``qty`` (positive). Adds
     ``bought`` (B), ``matched_before`` and ``matched_after`` (E before and
@@ -116,11 +117,8 @@ def _sweep(points: DataFrame, group: Sequence[str], end_col: str, carried: Seque
     return segments.withColumn("seg_end", end).where(F.col("seg_end") > F.col("pos"))
 
 
-def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[str], sell_fields: Sequence[str]) -> DataFrame:
-    """Every (buy, sell) overlap with its quantity, from ``fifo_positions`` output.
-
-    Returns the key columns, a ``buy`` struct of ``buy_fields``, a ``sell``
-    struct of ``sell_fields`` and ``quantity``. The sweep runs first over
+def _chunked_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[str], sell_fields: Sequence[str]) -> DataFrame:
+    """(buy, sell) overlaps from chunked positions. The sweep runs first over
     chunk ranges (the span of bought shares a chunk's buys cover and the span
     of matched shares its sells take) to find which buy chunk meets which
     sell chunk, then over the rows of each meeting pair of chunks. Meeting
@@ -144,11 +142,15 @@ def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[s
     meets = _sweep(chunk_points, keys, "matched_total", ["buy_chunk", "sell_chunk"]).where(
         F.col("buy_chunk").isNotNull() & F.col("sell_chunk").isNotNull()
     ).select(*keys, "buy_chunk", "sell_chunk", F.col("pos").alias("lo"), F.col("seg_end").alias("hi"))
-    by_side = meets.select(*keys, F.col("buy_chunk").alias("_chunk"), F.lit("BUY").alias("side"), "buy_chunk", "sell_chunk", "lo", "hi")
+    by_side = meets.select(*keys, F.col("buy_chunk").alias("_chunk"), F.lit("BUY").alias("_side"), "buy_chunk", "sell_chunk", "lo", "hi")
     by_side = by_side.unionByName(
-        meets.select(*keys, F.col("sell_chunk").alias("_chunk"), F.lit("SELL").alias("side"), "buy_chunk", "sell_chunk", "lo", "hi")
+        meets.select(*keys, F.col("sell_chunk").alias("_chunk"), F.lit("SELL").alias("_side"), "buy_chunk", "sell_chunk", "lo", "hi")
+    )
+    # Joining on (keys, chunk) alone keeps the rows' partitioning from the scan;
+    # the side is matched after the join.
+    rows = live.join(by_side, [*keys, "_chunk"]).where(
+        (F.col("side") == F.col("_side")) & (start < F.col("hi")) & (stop > F.col("lo"))
     )
-    rows = live.join(by_side, [*keys, "_chunk", "side"]).where((start < F.col("hi")) & (stop > F.col("lo")))
     group = [*keys, "buy_chunk", "sell_chunk"]
     points = rows.select(
         *group, "hi",
@@ -163,6 +165,81 @@ def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[s
     )
 
 
+# A key with more events than this is matched with the chunked plan.
+MAX_KEY_ROWS = 1_000_000
+
+
+def _largest_key(events: DataFrame, keys: Sequence[str]) -> int:
+    """Events of the busiest key (a partial aggregate: one row per key and task crosses the shuffle)."""
+    top = events.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return top or 0
+
+
+def fifo_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int = CHUNK_ROWS,
+                   max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
+    """Adds running quantities to buy/sell events.
+
+    ``events`` has ``side`` (BUY or SELL) and ``qty`` (positive). Adds
+    ``bought`` (B), ``matched_before`` and ``matched_after`` (E before and
+    after the row) and ``matched_total`` (E after the key's last event). A
+    sell matched ``matched_after - matched_before`` shares.
+
+    The size of the busiest key picks the plan, as a size check picks a
+    broadcast: when every key fits one task, one window per key; otherwise
+    the two-level chunked plan, which also carries ``_chunk`` for the
+    chunked pairing. Both give the same values.
+    """
+    if _largest_key(events, keys) > max_key_rows:
+        return cut_lineage(_chunked_positions(events, keys, order, chunk_rows))
+    return _single_positions(events, keys, order)
+
+
+def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[str], sell_fields: Sequence[str]) -> DataFrame:
+    """Every (buy, sell) overlap with its quantity, from ``fifo_positions`` output.
+
+    Returns the key columns, a ``buy`` struct of ``buy_fields``, a ``sell``
+    struct of ``sell_fields`` and ``quantity``.
+    """
+    if "_chunk" in positions.columns:
+        return _chunked_pairs(positions, keys, buy_fields, sell_fields)
+    return _single_pairs(positions, keys, buy_fields, sell_fields)
+
+
+def _single_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    run = _running(keys, order)
+    is_buy = F.col("side") == "BUY"
+    zero = F.lit(0).cast(events.schema["qty"].dataType)
+    with_sums = events.withColumn("bought", F.sum(F.when(is_buy, F.col("qty")).otherwise(zero)).over(run)).withColumn(
+        "sold", F.sum(F.when(is_buy, zero).otherwise(F.col("qty"))).over(run)
+    )
+    uncovered = F.greatest(zero, F.max(F.col("sold") - F.col("bought")).over(run))
+    with_matched = with_sums.withColumn("matched_after", F.col("sold") - uncovered)
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    whole = Window.partitionBy(*keys)
+    return with_matched.withColumn(
+        "matched_before", F.coalesce(F.lag("matched_after").over(ordered), zero)
+    ).withColumn("matched_total", F.max("matched_after").over(whole)).drop("sold")
+
+
+def _single_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[str], sell_fields: Sequence[str]) -> DataFrame:
+    is_buy = F.col("side") == "BUY"
+    is_matched_sell = ~is_buy & (F.col("matched_after") > F.col("matched_before"))
+    # Every event starts at most one interval, so one projection (no union)
+    # turns events into interval start points and keeps the key partitioning.
+    points = positions.where(is_buy | is_matched_sell).select(
+        *keys,
+        F.when(is_buy, F.col("bought") - F.col("qty")).otherwise(F.col("matched_before")).alias("pos"),
+        F.when(is_buy, F.lit(0)).otherwise(F.lit(1)).alias("point_kind"),
+        F.when(is_buy, F.struct(*[F.col(c) for c in buy_fields])).alias("buy"),
+        F.when(~is_buy, F.struct(*[F.col(c) for c in sell_fields])).alias("sell"),
+        "matched_total",
+    )
+    segments = _sweep(points, keys, "matched_total", ["buy", "sell"])
+    return segments.select(*keys, "buy", "sell", (F.col("seg_end") - F.col("pos")).alias("quantity")).where(
+        F.col("buy").isNotNull() & F.col("sell").isNotNull()
+    )
+
+
 def trade_events(accepted: DataFrame) -> DataFrame:
     """Accepted trades as FIFO events with whole-share quantities."""
     return accepted.select(
@@ -173,9 +250,9 @@ def trade_events(accepted: DataFrame) -> DataFrame:
 TRADE_ORDER = ["trade_date", "trade_id"]
 
 
-def fifo_matches(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def fifo_matches(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
     """One row per (buy, sell) pair with matched quantity > 0."""
-    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows)
+    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows, max_key_rows)
     pairs = fifo_pairs(positions, KEYS, ["trade_id", "trade_date", "price"], ["trade_id", "trade_date", "price"])
     return pairs.select(
         F.col("buy.trade_id").alias("buy_trade_id"),
@@ -190,9 +267,9 @@ def fifo_matches(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
     )
 
 
-def fifo_open_lots(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def fifo_open_lots(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
     """Buys still open after all sells, with remaining quantity and cost."""
-    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows)
+    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows, max_key_rows)
     remaining = F.least(F.col("qty"), F.greatest(F.col("bought") - F.col("matched_total"), F.lit(0)))
     return positions.where(F.col("side") == "BUY").select(
         F.col("trade_id").alias("buy_trade_id"), "investor_id", "isin",
@@ -202,9 +279,9 @@ def fifo_open_lots(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFra
     ).where(F.col("remaining_quantity") > 0)
 
 
-def unmatched_sells(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def unmatched_sells(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
     """Sells with the quantity FIFO could not cover."""
-    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows)
+    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows, max_key_rows)
     matched = F.col("matched_after") - F.col("matched_before")
     return positions.where(F.col("side") == "SELL").select(
         F.col("trade_id").alias("sell_trade_id"), "investor_id", "isin",

@@ -18,20 +18,25 @@ from tradeloom.sources.tables import read_table
 AS_OF = validation.DEFAULT_AS_OF
 
 
+def accepted_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted trades written once to the shared folder: FIFO reads them more than once."""
+    return cut_lineage(accepted(spark, data_dir))
+
+
 def fifo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lots.fifo_matches(accepted(spark, data_dir))
+    return lots.fifo_matches(accepted_table(spark, data_dir))
 
 
 def unmatched_sells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lots.unmatched_sells(accepted(spark, data_dir))
+    return lots.unmatched_sells(accepted_table(spark, data_dir))
 
 
 def fifo_open_lots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lots.fifo_open_lots(accepted(spark, data_dir))
+    return lots.fifo_open_lots(accepted_table(spark, data_dir))
 
 
 def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tax.realized_gains(lots.fifo_matches(accepted(spark, data_dir)))
+    return tax.realized_gains(lots.fifo_matches(accepted_table(spark, data_dir)))
 
 
 def _tax(spark: SparkSession, data_dir: str, gains: DataFrame) -> DataFrame:
@@ -39,12 +44,17 @@ def _tax(spark: SparkSession, data_dir: str, gains: DataFrame) -> DataFrame:
 
 
 def tax_computation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tax(spark, data_dir, tax.realized_gains(lots.fifo_matches(accepted(spark, data_dir))))
+    return _tax(spark, data_dir, tax.realized_gains(lots.fifo_matches(accepted_table(spark, data_dir))))
+
+
+def tax_report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation, FIFO, gains, tax and the per-year report, as one plan."""
+    return tax.tax_report(_tax(spark, data_dir, tax.realized_gains(lots.fifo_matches(accepted_table(spark, data_dir)))))
 
 
 def tax_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tax report, loaded into the reporting store and read back."""
-    report = tax.tax_report(_tax(spark, data_dir, tax.realized_gains(lots.fifo_matches(accepted(spark, data_dir)))))
+    report = tax_report_frame(spark, data_dir)
     path = f"{new_run_dir(spark, 'reports')}/tax_report"
     report.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -52,7 +62,7 @@ def tax_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investor_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements per investor, written for distribution and read back."""
-    trades = cut_lineage(accepted(spark, data_dir))
+    trades = accepted_table(spark, data_dir)
     gains = cut_lineage(tax.realized_gains(lots.fifo_matches(trades)))
     report = tax.tax_report(_tax(spark, data_dir, gains))
     statements = tax.investor_statements(
@@ -65,11 +75,11 @@ def investor_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unrealized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     closes = market.latest_close(read_table(spark, data_dir, "price_bars"), AS_OF)
-    return tax.unrealized_gains(lots.fifo_open_lots(accepted(spark, data_dir)), closes)
+    return tax.unrealized_gains(lots.fifo_open_lots(accepted_table(spark, data_dir)), closes)
 
 
 def carry_holdings_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lots.carry_fifo_matches(read_table(spark, data_dir, "opening_holdings"), accepted(spark, data_dir))
+    return lots.carry_fifo_matches(read_table(spark, data_dir, "opening_holdings"), accepted_table(spark, data_dir))
 
 
 HOLDINGS_COLUMNS = ["lot_source", "lot_id", "investor_id", "isin", "acquired", "quantity", "total_cost"]
@@ -95,7 +105,7 @@ def apply_run(target: DataFrame, opening: DataFrame, trades: DataFrame) -> DataF
 def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the run into the holdings table twice; the second merge changes nothing."""
     opening = read_table(spark, data_dir, "opening_holdings")
-    trades = cut_lineage(accepted(spark, data_dir))
+    trades = accepted_table(spark, data_dir)
     run = new_run_dir(spark, "holdings")
     current = holdings_table(opening)
     for version in range(2):
