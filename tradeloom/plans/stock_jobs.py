@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import market
 from tradeloom.session import new_run_dir
@@ -28,17 +27,16 @@ def stock_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_stock_table(spark: SparkSession, bars: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
     """Append every parsed bar to the stock table and quarantine the rest.
 
-    Extracted and loaded counts are gathered with ``observe`` during the
-    writes, so they cost no extra pass, and logged. Returns the table read back.
+    Extracted and loaded counts are logged; both come from Parquet footers
+    (the delivered bars and the written tables), so they cost no extra pass
+    over the data. Returns the table read back.
     """
-    extracted = Observation("extracted")
-    loaded = Observation("loaded")
-    observed_bars = bars.observe(extracted, F.count(F.lit(1)).alias("rows"))
-    enriched = market.stock_etl(observed_bars).observe(loaded, F.count(F.lit(1)).alias("rows"))
-    append_table(enriched, table_path)
+    append_table(market.stock_etl(bars), table_path)
     append_table(market.bar_quarantine(bars), quarantine_path)
-    log.info("stock ETL: extracted %s records, loaded %s", extracted.get["rows"], loaded.get["rows"])
-    return spark.read.parquet(table_path)
+    table = spark.read.parquet(table_path)
+    log.info("stock ETL: extracted %d records, loaded %d, quarantined %d",
+             bars.count(), table.count(), spark.read.parquet(quarantine_path).count())
+    return table
 
 
 def stock_etl_load(spark: SparkSession, data_dir: str) -> DataFrame:
