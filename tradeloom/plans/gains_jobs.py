@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators import lots, market, tax, validation
-from tradeloom.plans.trade_jobs import accepted
+from tradeloom.plans.trade_jobs import ACCEPTED_SQL, accepted
 from tradeloom.session import cut_lineage, new_run_dir
 from tradeloom.sources.tables import read_table
 
@@ -113,3 +113,74 @@ def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         apply_run(current, opening, trades).write.mode("errorifexists").parquet(path)
         current = spark.read.parquet(path)
     return current
+
+
+# FIFO and tax in DuckDB SQL. The matching is written as a join of buy and
+# sell intervals on the axis of bought shares, which states the same result
+# as the sweep the jobs run.
+
+FIFO_POSITIONS_SQL = f"""
+WITH a AS (SELECT investor_id, isin, trade_id, trade_date, side, quantity, price FROM ({ACCEPTED_SQL})),
+w AS (
+    SELECT *, sum(CASE WHEN side = 'BUY' THEN quantity ELSE 0 END) OVER k AS b,
+              sum(CASE WHEN side = 'SELL' THEN quantity ELSE 0 END) OVER k AS s
+    FROM a WINDOW k AS (PARTITION BY investor_id, isin ORDER BY trade_date, trade_id ROWS UNBOUNDED PRECEDING)
+), u AS (
+    SELECT *, s - greatest(0, max(s - b) OVER k) AS e
+    FROM w WINDOW k AS (PARTITION BY investor_id, isin ORDER BY trade_date, trade_id ROWS UNBOUNDED PRECEDING)
+)
+SELECT *, coalesce(lag(e) OVER (PARTITION BY investor_id, isin ORDER BY trade_date, trade_id), 0) AS e_prev,
+       max(e) OVER (PARTITION BY investor_id, isin) AS e_total
+FROM u
+"""
+
+FIFO_MATCHES_SQL = f"""
+WITH p AS ({FIFO_POSITIONS_SQL}),
+buys AS (SELECT *, b - quantity AS lo, b AS hi FROM p WHERE side = 'BUY'),
+sells AS (SELECT *, e_prev AS lo, e AS hi FROM p WHERE side = 'SELL' AND e > e_prev)
+SELECT x.trade_id AS buy_trade_id, y.trade_id AS sell_trade_id, x.investor_id, x.isin,
+       x.trade_date AS buy_date, y.trade_date AS sell_date,
+       CAST(least(x.hi, y.hi) - greatest(x.lo, y.lo) AS BIGINT) AS quantity,
+       CAST((least(x.hi, y.hi) - greatest(x.lo, y.lo)) * x.price AS DECIMAL(38,2)) AS cost,
+       CAST((least(x.hi, y.hi) - greatest(x.lo, y.lo)) * y.price AS DECIMAL(38,2)) AS proceeds
+FROM buys x JOIN sells y ON x.investor_id = y.investor_id AND x.isin = y.isin AND x.lo < y.hi AND y.lo < x.hi
+"""
+
+UNMATCHED_SELLS_SQL = f"""
+SELECT trade_id AS sell_trade_id, investor_id, isin, trade_date AS sell_date, quantity,
+       CAST(quantity - (e - e_prev) AS BIGINT) AS unmatched_quantity
+FROM ({FIFO_POSITIONS_SQL}) WHERE side = 'SELL' AND quantity > e - e_prev
+"""
+
+FIFO_OPEN_LOTS_SQL = f"""
+SELECT trade_id AS buy_trade_id, investor_id, isin, trade_date AS acquired,
+       CAST(least(quantity, greatest(b - e_total, 0)) AS BIGINT) AS remaining_quantity,
+       CAST(least(quantity, greatest(b - e_total, 0)) * price AS DECIMAL(38,2)) AS remaining_cost
+FROM ({FIFO_POSITIONS_SQL}) WHERE side = 'BUY' AND least(quantity, greatest(b - e_total, 0)) > 0
+"""
+
+REALIZED_GAINS_SQL = f"""
+SELECT buy_trade_id, sell_trade_id, investor_id, isin, quantity, CAST(proceeds - cost AS DECIMAL(38,2)) AS gain,
+       CASE WHEN sell_date > buy_date + INTERVAL 12 MONTH THEN 'LTCG' ELSE 'STCG' END AS term,
+       CAST(CASE WHEN month(sell_date) >= 4 THEN year(sell_date) ELSE year(sell_date) - 1 END AS INT) AS tax_year
+FROM ({FIFO_MATCHES_SQL})
+"""
+
+TAX_COMPUTATION_SQL = f"""
+WITH n AS (
+    SELECT investor_id, tax_year, term, CAST(sum(gain) AS DECIMAL(38,2)) AS net_gain
+    FROM ({REALIZED_GAINS_SQL}) GROUP BY investor_id, tax_year, term
+)
+SELECT n.investor_id, n.tax_year, n.term, n.net_gain, r.rate, CAST(r.exemption AS DECIMAL(18,2)) AS exemption,
+       CASE WHEN r.exemption IS NOT NULL THEN CAST(greatest(n.net_gain - r.exemption, 0) AS DECIMAL(38,2)) END AS taxable,
+       CAST(round(CASE WHEN r.exemption IS NOT NULL THEN greatest(n.net_gain - r.exemption, 0) END * r.rate, 2) AS DECIMAL(38,2)) AS tax
+FROM n LEFT JOIN tax_rules r ON r.term = n.term AND n.tax_year BETWEEN r.from_year AND r.to_year
+"""
+
+TAX_REPORT_SQL = f"""
+SELECT investor_id, tax_year,
+       CAST(coalesce(sum(net_gain) FILTER (WHERE term = 'STCG'), 0) AS DECIMAL(38,2)) AS stcg,
+       CAST(coalesce(sum(net_gain) FILTER (WHERE term = 'LTCG'), 0) AS DECIMAL(38,2)) AS ltcg,
+       CAST(coalesce(sum(coalesce(tax, 0)), 0) AS DECIMAL(38,2)) AS tax_due
+FROM ({TAX_COMPUTATION_SQL}) GROUP BY investor_id, tax_year
+"""

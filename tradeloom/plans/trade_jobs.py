@@ -211,3 +211,108 @@ SELECT security, count(*) AS trades, CAST(sum(quantity) AS BIGINT) AS quantity,
        CAST(sum(quantity * price) AS DECIMAL(38,2)) AS value
 FROM trades GROUP BY security
 """
+
+# Validation and the accepted-trade reports, in DuckDB SQL.
+
+VALIDATED_SQL = """
+WITH p AS (
+    SELECT t.*,
+           CASE WHEN regexp_full_match(trim(t.trade_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(trim(t.trade_date), '%Y-%m-%d') AS DATE) END AS tday,
+           CASE WHEN regexp_full_match(trim(t.settlement_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(trim(t.settlement_date), '%Y-%m-%d') AS DATE) END AS sday,
+           upper(trim(t.side)) AS side_code,
+           t.ingest_seq = min(t.ingest_seq) OVER (PARTITION BY t.trade_id) AS first_arrival,
+           t.investor_id IN (SELECT investor_id FROM investors) AS known,
+           coalesce(regexp_full_match(t.isin, '[A-Z]{2}[A-Z0-9]{9}[0-9]'), false) AS shaped
+    FROM trades t
+), d AS (
+    SELECT *, CASE WHEN shaped THEN list_sum(list_transform(
+                  string_split(reverse(array_to_string(list_transform(string_split(isin, ''),
+                      lambda c: CASE WHEN c BETWEEN 'A' AND 'Z' THEN CAST(ascii(c) - 55 AS VARCHAR) ELSE c END), '')), ''),
+                  lambda ch, i: CASE WHEN i % 2 = 0 THEN (CAST(ch AS INT) * 2) // 10 + (CAST(ch AS INT) * 2) % 10
+                                     ELSE CAST(ch AS INT) END)) % 10 = 0 ELSE false END AS isin_ok
+    FROM p
+)
+SELECT *, list_sort(list_filter([
+        CASE WHEN NOT first_arrival THEN 'DUPLICATE_TRADE' END,
+        CASE WHEN side_code IS NULL OR side_code NOT IN ('BUY', 'SELL') THEN 'BAD_SIDE' END,
+        CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'BAD_QUANTITY' END,
+        CASE WHEN price IS NULL OR price < 0 THEN 'BAD_PRICE' END,
+        CASE WHEN tday IS NULL THEN 'BAD_TRADE_DATE' END,
+        CASE WHEN tday > DATE '2026-12-31' THEN 'FUTURE_TRADE_DATE' END,
+        CASE WHEN sday IS NULL OR (tday IS NOT NULL AND sday < tday) THEN 'BAD_SETTLEMENT_DATE' END,
+        CASE WHEN NOT isin_ok THEN 'BAD_ISIN' END,
+        CASE WHEN pan IS NULL OR trim(pan) = '' THEN 'MISSING_PAN' END,
+        CASE WHEN investor_id IS NULL OR NOT coalesce(known, false) THEN 'UNKNOWN_INVESTOR' END
+    ], lambda x: x IS NOT NULL)) AS reasons
+FROM d
+"""
+
+TRADE_VALIDATION_SQL = f"SELECT ingest_seq, trade_id, len(reasons) = 0 AS accepted, reasons FROM ({VALIDATED_SQL})"
+
+ACCEPTED_SQL = f"""
+SELECT ingest_seq, trade_id, investor_id, tday AS trade_date, sday AS settlement_date, isin, security,
+       side_code AS side, quantity, price, broker, pan, file_name, received_at
+FROM ({VALIDATED_SQL}) WHERE len(reasons) = 0
+"""
+
+CHECK_ISIN_SQL = f"SELECT ingest_seq, isin_ok AS passed FROM ({VALIDATED_SQL})"
+
+BROKER_SIDE_TOTALS_SQL = f"""
+SELECT broker, side, count(*) AS trades, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(quantity * price) AS DECIMAL(38,2)) AS value
+FROM ({ACCEPTED_SQL}) GROUP BY broker, side
+"""
+
+SECURITY_DAILY_TURNOVER_SQL = f"""
+SELECT isin, trade_date, count(*) AS trades, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(quantity * price) AS DECIMAL(38,2)) AS value,
+       CAST(coalesce(sum(quantity) FILTER (WHERE side = 'BUY'), 0) AS BIGINT) AS buy_quantity,
+       count(DISTINCT investor_id) AS investors
+FROM ({ACCEPTED_SQL}) GROUP BY isin, trade_date
+"""
+
+INVESTOR_MONTHLY_ACTIVITY_SQL = f"""
+SELECT investor_id, CAST(date_trunc('month', trade_date) AS DATE) AS month,
+       count(*) FILTER (WHERE side = 'BUY') AS buys, count(*) FILTER (WHERE side = 'SELL') AS sells,
+       CAST(coalesce(sum(quantity * price) FILTER (WHERE side = 'BUY'), 0) AS DECIMAL(38,2)) AS bought_value,
+       CAST(coalesce(sum(quantity * price) FILTER (WHERE side = 'SELL'), 0) AS DECIMAL(38,2)) AS sold_value
+FROM ({ACCEPTED_SQL}) GROUP BY investor_id, month
+"""
+
+SECURITY_ALIAS_MAP_SQL = f"""
+SELECT security, isin, count(DISTINCT broker) AS brokers, count(*) AS trades,
+       min(trade_date) AS first_date, max(trade_date) AS last_date
+FROM ({ACCEPTED_SQL}) GROUP BY security, isin
+"""
+
+TOP_TRADED_SECURITIES_SQL = f"""
+WITH v AS (
+    SELECT isin, CAST(sum(quantity * price) AS DECIMAL(38,2)) AS value, count(*) AS trades
+    FROM ({ACCEPTED_SQL}) GROUP BY isin
+), r AS (SELECT *, CAST(row_number() OVER (ORDER BY value DESC, isin) AS INT) AS rank FROM v)
+SELECT r.rank, r.isin, s.company, r.value, r.trades FROM r LEFT JOIN securities s ON s.isin = r.isin WHERE r.rank <= 20
+"""
+
+TRADE_REJECTIONS_BY_BROKER_SQL = f"""
+SELECT broker, reason, count(*) AS rejected_rows
+FROM (SELECT broker, unnest(reasons) AS reason FROM ({VALIDATED_SQL}) WHERE len(reasons) > 0)
+GROUP BY broker, reason
+"""
+
+INGEST_RECONCILIATION_SQL = f"""
+SELECT file_name, count(*) AS received, count(*) FILTER (WHERE len(reasons) = 0) AS accepted,
+       count(*) FILTER (WHERE len(reasons) > 0) AS rejected,
+       count(*) FILTER (WHERE CAST(received_at AS DATE) - tday > 3) AS late
+FROM ({VALIDATED_SQL}) GROUP BY file_name
+"""
+
+HOT_INVESTOR_SHARE_SQL = f"""
+WITH a AS ({ACCEPTED_SQL}), v AS (
+    SELECT investor_id, count(*) AS trades, CAST(sum(quantity * price) AS DECIMAL(38,2)) AS value FROM a GROUP BY investor_id
+)
+SELECT CAST(row_number() OVER (ORDER BY trades DESC, investor_id) AS INT) AS rank, investor_id, trades,
+       trades / (SELECT count(*) FROM a) AS trade_share, value
+FROM v ORDER BY rank LIMIT 50
+"""
