@@ -179,3 +179,122 @@ WITH p AS (
 )
 SELECT seq, amount, amount_text IS NOT NULL AND amount IS NULL AS invalid_input FROM p
 """
+
+
+def _replay_sql(kinds: str | None = None) -> str:
+    """The ledger replay as a DuckDB recursive CTE stepping each account by row number.
+
+    ``kinds`` optionally restricts the requests (for example to payments).
+    """
+    only = f"WHERE kind IN ({kinds})" if kinds else ""
+    return f"""
+WITH RECURSIVE req AS (
+    SELECT seq, kind,
+           CASE WHEN regexp_full_match(trim(account_no_text), '[0-9]+') THEN TRY_CAST(trim(account_no_text) AS BIGINT) END AS account_no,
+           CASE WHEN regexp_full_match(trim(amount_text), '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN CAST(trim(amount_text) AS DECIMAL(18,2)) END AS amount
+    FROM bank_requests {only}
+), steps AS (
+    SELECT r.*, CAST(a.opening_balance AS DECIMAL(18,2)) AS opening,
+           row_number() OVER (PARTITION BY r.account_no ORDER BY r.seq) AS n,
+           CASE WHEN r.kind = 'BALANCE' THEN 'OK'
+                WHEN r.kind IS NULL OR r.kind NOT IN ('DEPOSIT', 'WITHDRAW', 'PAYMENT') THEN 'INVALID_INPUT'
+                WHEN r.amount IS NULL THEN 'INVALID_INPUT'
+                WHEN r.amount <= 0 THEN 'INVALID_AMOUNT' END AS pre
+    FROM req r JOIN bank_accounts a ON a.account_no = r.account_no
+), fold(account_no, n, seq, kind, amount, status, balance) AS (
+    SELECT account_no, n, seq, kind, amount,
+           coalesce(pre, CASE WHEN kind <> 'DEPOSIT' AND amount > opening THEN 'INSUFFICIENT_BALANCE' ELSE 'OK' END),
+           CAST(CASE WHEN pre IS NOT NULL THEN opening WHEN kind = 'DEPOSIT' THEN opening + amount
+                     WHEN amount > opening THEN opening ELSE opening - amount END AS DECIMAL(18,2))
+    FROM steps WHERE n = 1
+    UNION ALL
+    SELECT s.account_no, s.n, s.seq, s.kind, s.amount,
+           coalesce(s.pre, CASE WHEN s.kind <> 'DEPOSIT' AND s.amount > f.balance THEN 'INSUFFICIENT_BALANCE' ELSE 'OK' END),
+           CAST(CASE WHEN s.pre IS NOT NULL THEN f.balance WHEN s.kind = 'DEPOSIT' THEN f.balance + s.amount
+                     WHEN s.amount > f.balance THEN f.balance ELSE f.balance - s.amount END AS DECIMAL(18,2))
+    FROM fold f JOIN steps s ON s.account_no = f.account_no AND s.n = f.n + 1
+)
+SELECT seq, account_no, kind, amount, status, balance AS balance_after FROM fold
+UNION ALL
+SELECT seq, account_no, kind, amount,
+       CASE WHEN account_no IS NULL THEN 'INVALID_INPUT' ELSE 'CUSTOMER_NOT_FOUND' END AS status,
+       CAST(NULL AS DECIMAL(18,2)) AS balance_after
+FROM req WHERE account_no IS NULL OR account_no NOT IN (SELECT account_no FROM bank_accounts)
+"""
+
+
+LEDGER_REPLAY_SQL = _replay_sql()
+
+POSTINGS_WITH_BALANCE_SQL = f"""
+WITH o AS ({LEDGER_REPLAY_SQL})
+SELECT CAST(1000 + row_number() OVER (ORDER BY o.seq) AS BIGINT) AS transaction_id, o.seq, o.account_no, r.date_text,
+       CAST(CASE WHEN o.kind = 'DEPOSIT' THEN o.amount ELSE -o.amount END AS DECIMAL(18,2)) AS signed_amount,
+       o.balance_after
+FROM o JOIN bank_requests r ON r.seq = o.seq
+WHERE o.status = 'OK' AND o.kind IN ('DEPOSIT', 'WITHDRAW', 'PAYMENT')
+"""
+
+LEDGER_POSTINGS_SQL = f"SELECT transaction_id, seq, account_no, date_text, signed_amount FROM ({POSTINGS_WITH_BALANCE_SQL})"
+
+CLOSING_BALANCES_SQL = f"""
+SELECT a.account_no, a.name, a.opening_balance, count(p.transaction_id) AS postings,
+       CAST(a.opening_balance + coalesce(sum(p.signed_amount), 0) AS DECIMAL(18,2)) AS closing_balance
+FROM bank_accounts a LEFT JOIN ({LEDGER_POSTINGS_SQL}) p ON p.account_no = a.account_no
+GROUP BY a.account_no, a.name, a.opening_balance
+"""
+
+RUNNING_BALANCE_SQL = f"""
+SELECT transaction_id, account_no, signed_amount, balance_after AS balance FROM ({POSTINGS_WITH_BALANCE_SQL})
+"""
+
+TRANSACTION_HISTORY_SQL = f"""
+SELECT account_no, CAST(row_number() OVER (PARTITION BY account_no ORDER BY seq) AS INT) AS line_no, transaction_id,
+       date_text, CASE WHEN signed_amount > 0 THEN 'Deposit' ELSE 'Withdrawal' END AS type,
+       CAST(abs(signed_amount) AS DECIMAL(18,2)) AS amount
+FROM ({LEDGER_POSTINGS_SQL})
+"""
+
+INACTIVE_ACCOUNTS_SQL = f"""
+SELECT account_no, name, opening_balance FROM bank_accounts
+WHERE account_no NOT IN (SELECT account_no FROM ({LEDGER_POSTINGS_SQL}))
+"""
+
+FRAUD_TRANSACTIONS_SQL = f"SELECT transaction_id, account_no, date_text, signed_amount FROM ({LEDGER_POSTINGS_SQL}) WHERE abs(signed_amount) > 50000"
+
+CASHBACK_PREVIEW_SQL = f"""
+SELECT transaction_id, account_no, signed_amount, CAST(signed_amount + 100 AS DECIMAL(18,2)) AS preview_amount FROM ({LEDGER_POSTINGS_SQL})
+"""
+
+BALANCE_INQUIRIES_SQL = f"""
+SELECT o.seq, o.account_no, a.name, o.balance_after AS balance
+FROM ({LEDGER_REPLAY_SQL}) o JOIN bank_accounts a ON a.account_no = o.account_no
+WHERE o.kind = 'BALANCE' AND o.status = 'OK'
+"""
+
+OVERDRAFT_ATTEMPTS_SQL = f"""
+SELECT account_no, count(*) AS refused, CAST(sum(amount) AS DECIMAL(38,2)) AS refused_amount, min(seq) AS first_seq
+FROM ({LEDGER_REPLAY_SQL}) WHERE status = 'INSUFFICIENT_BALANCE' GROUP BY account_no
+"""
+
+PAYMENT_METHOD_TOTALS_SQL = f"""
+SELECT upper(trim(r.method)) AS method, count(*) AS payments, CAST(sum(o.amount) AS DECIMAL(38,2)) AS amount
+FROM ({LEDGER_REPLAY_SQL}) o JOIN bank_requests r ON r.seq = o.seq
+WHERE o.kind = 'PAYMENT' AND o.status = 'OK' GROUP BY upper(trim(r.method))
+"""
+
+REQUEST_STATUS_DAILY_SQL = f"""
+SELECT CAST(r.requested_at AS DATE) AS day, o.kind, o.status, count(*) AS requests
+FROM ({LEDGER_REPLAY_SQL}) o JOIN bank_requests r ON r.seq = o.seq GROUP BY ALL
+"""
+
+POST_DEPOSITS_SQL = f"""
+WITH d AS (SELECT * FROM ({_replay_sql("'DEPOSIT'")}))
+SELECT seq, account_no, amount, status, CASE WHEN status = 'OK' THEN amount END AS signed_amount FROM d
+"""
+
+SETTLE_PAYMENTS_SQL = f"""
+SELECT o.seq, o.account_no, o.amount, upper(trim(r.method)) AS method, o.status, o.balance_after
+FROM ({_replay_sql("'PAYMENT'")}) o JOIN bank_requests r ON r.seq = o.seq
+"""
+
+STREAM_FRAUD_ALERTS_SQL = f"SELECT seq, account_no, signed_amount FROM ({LEDGER_POSTINGS_SQL}) WHERE abs(signed_amount) > 50000"

@@ -127,3 +127,15 @@ SELECT sector, trade_date, count(*) AS bars,
        avg(CAST(return_percentage AS DOUBLE)) AS avg_return
 FROM ({STOCK_TABLE_SQL}) GROUP BY sector, trade_date
 """
+
+STOCK_TABLE_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trade_date, trade_id) AS INT) AS row_number, *
+FROM ({STOCK_TABLE_SQL}) ORDER BY trade_date, trade_id LIMIT 10
+"""
+
+TOP_RETURN_BARS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY return_percentage DESC, trade_id) AS INT) AS rank,
+       trade_id, company, trade_date, return_percentage
+FROM ({STOCK_TABLE_SQL}) WHERE return_percentage IS NOT NULL
+ORDER BY return_percentage DESC, trade_id LIMIT 10
+"""

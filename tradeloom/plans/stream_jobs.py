@@ -83,3 +83,12 @@ def run_review_stream(spark: SparkSession, reviews: DataFrame, run: str) -> Data
 def stream_review_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_reviews")
     return run_review_stream(spark, read_table_stream(spark, data_dir, "reviews"), run)
+
+
+# Reference SQL (DuckDB) for the final state of the broker totals stream.
+
+BROKER_DAILY_TOTALS_SQL = """
+SELECT broker, CAST(received_at AS DATE) AS received_day, count(*) AS rows,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity
+FROM trades GROUP BY broker, CAST(received_at AS DATE)
+"""
