@@ -15,7 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Codes of the checks done before the fold.
 PENDING = 0  # a valid deposit or debit: the fold applies it
@@ -31,6 +33,9 @@ STATUS_AMOUNT = "INVALID_AMOUNT"
 STATUS_NOT_FOUND = "CUSTOMER_NOT_FOUND"
 
 _STATIC_STATUS = {BALANCE_OK: STATUS_OK, REJECT_INPUT: STATUS_INPUT, REJECT_AMOUNT: STATUS_AMOUNT, NOT_FOUND: STATUS_NOT_FOUND}
+# Statuses as small codes inside the fold, named once per batch.
+STATUS_NAMES = [STATUS_OK, STATUS_INSUFFICIENT, STATUS_INPUT, STATUS_AMOUNT, STATUS_NOT_FOUND]
+_STATUS_CODE = {name: i for i, name in enumerate(STATUS_NAMES)}
 
 # Columns the fold reads; every other input column passes through unchanged.
 FOLD_INPUTS = ("account_no", "check_code", "is_debit", "amount_cents", "opening_cents")
@@ -47,45 +52,115 @@ def step(balance: int, code: int, is_debit: bool, amount: int) -> tuple[str, int
     return _STATIC_STATUS[code], balance, False
 
 
+# Account runs at least this long are folded with array operations.
+LONG_RUN = 64
+# Block size of the failure search in long runs.
+BLOCK = 2048
+
+
+def fold_run(balance: int, codes: np.ndarray, debit: np.ndarray, amount: np.ndarray):
+    """Fold one account's run of requests with array operations.
+
+    With every valid request applied, the balance after row k would be
+    ``balance + P[k]`` (P the running sum of signed amounts). A debit is
+    refused exactly when that balance, raised by the amounts of debits
+    refused so far, is negative; refusals only raise later balances, so each
+    refusal is found as the first P[k] below a falling threshold. Blocks
+    whose minimum is not below the threshold are skipped whole. Returns
+    status codes (indexes into ``STATUS_NAMES``), balances after,
+    accepted-posting flags and the final balance.
+    """
+    pending = codes == PENDING
+    delta = np.where(pending, np.where(debit, -amount, amount), 0)
+    prefix = np.cumsum(delta)
+    n = len(prefix)
+    block_min = np.minimum.reduceat(prefix, np.arange(0, n, BLOCK))
+    refused = np.zeros(n, dtype=bool)
+    threshold = -balance
+    k = 0
+    while k < n:
+        block = k // BLOCK
+        end = min((block + 1) * BLOCK, n)
+        hits = np.flatnonzero(prefix[k:end] < threshold)
+        if len(hits):
+            j = k + int(hits[0])
+        else:
+            later = np.flatnonzero(block_min[block + 1:] < threshold)
+            if not len(later):
+                break
+            b = block + 1 + int(later[0])
+            j = b * BLOCK + int(np.flatnonzero(prefix[b * BLOCK:min((b + 1) * BLOCK, n)] < threshold)[0])
+        refused[j] = True
+        threshold -= int(amount[j])
+        k = j + 1
+    after = balance + prefix + np.cumsum(np.where(refused, amount, 0))
+    posted = pending & ~refused
+    statuses = np.select(
+        [pending & refused, pending, codes == BALANCE_OK, codes == REJECT_AMOUNT],
+        [_STATUS_CODE[STATUS_INSUFFICIENT], _STATUS_CODE[STATUS_OK], _STATUS_CODE[STATUS_OK], _STATUS_CODE[STATUS_AMOUNT]],
+        _STATUS_CODE[STATUS_INPUT],
+    )
+    return statuses, after, posted, int(after[-1]) if n else balance
+
+
 def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply requests of a partition sorted by (account_no, seq).
 
     Adds ``status``, ``balance_cents`` (after the request; NULL for unknown
     accounts) and ``posting_no`` (the running count of the account's
-    accepted money movements, set on those rows only).
+    accepted money movements, set on those rows only). Columns are read as
+    arrays; short account runs are folded row by row, long ones with
+    ``fold_run``.
     """
     current = None
     balance = 0
     postings = 0
     for batch in batches:
-        accounts = batch.column("account_no").to_pylist()
-        codes = batch.column("check_code").to_pylist()
-        debits = batch.column("is_debit").to_pylist()
-        amounts = batch.column("amount_cents").to_pylist()
-        openings = batch.column("opening_cents").to_pylist()
         n = batch.num_rows
-        status = [None] * n
-        balance_out = [None] * n
-        posting_out = [None] * n
-        for i in range(n):
-            code = codes[i]
-            if code == NOT_FOUND:
-                status[i] = STATUS_NOT_FOUND
+        accounts = batch.column("account_no").to_numpy(zero_copy_only=False)
+        codes = batch.column("check_code").to_numpy(zero_copy_only=False).astype(np.int64)
+        debits = batch.column("is_debit").to_numpy(zero_copy_only=False).astype(bool)
+        amounts = pc.fill_null(batch.column("amount_cents"), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        openings = batch.column("opening_cents")
+        status = np.zeros(n, dtype=np.int8)
+        balance_out = np.zeros(n, dtype=np.int64)
+        has_balance = np.zeros(n, dtype=bool)
+        posting_out = np.zeros(n, dtype=np.int64)
+        has_posting = np.zeros(n, dtype=bool)
+        bounds = np.concatenate(([0], np.flatnonzero(accounts[1:] != accounts[:-1]) + 1, [n])) if n else []
+        for i, j in zip(bounds[:-1], bounds[1:]):
+            i, j = int(i), int(j)
+            if codes[i] == NOT_FOUND:
+                status[i:j] = _STATUS_CODE[STATUS_NOT_FOUND]
                 continue
             if accounts[i] != current:
                 current = accounts[i]
-                balance = openings[i]
+                balance = openings[i].as_py()
                 postings = 0
-            status[i], balance, posted = step(balance, code, debits[i], amounts[i])
-            if posted:
-                postings += 1
-                posting_out[i] = postings
-            balance_out[i] = balance
+            if j - i >= LONG_RUN:
+                run_status, after, posted, balance = fold_run(balance, codes[i:j], debits[i:j], amounts[i:j])
+                status[i:j] = run_status
+                balance_out[i:j] = after
+                numbers = postings + np.cumsum(posted)
+                posting_out[i:j] = numbers
+                has_posting[i:j] = posted
+                postings = int(numbers[-1])
+            else:
+                for k, (code, debit, amount) in enumerate(zip(codes[i:j].tolist(), debits[i:j].tolist(),
+                                                              amounts[i:j].tolist()), start=i):
+                    name, balance, ok = step(balance, code, debit, amount)
+                    status[k] = _STATUS_CODE[name]
+                    if ok:
+                        postings += 1
+                        posting_out[k] = postings
+                        has_posting[k] = True
+                    balance_out[k] = balance
+            has_balance[i:j] = True
         keep = [name for name in batch.schema.names if name not in FOLD_INPUTS or name == "account_no"]
         columns = [batch.column(name) for name in keep]
         columns += [
-            pa.array(status, pa.string()),
-            pa.array(balance_out, pa.int64()),
-            pa.array(posting_out, pa.int64()),
+            pa.DictionaryArray.from_arrays(pa.array(status), pa.array(STATUS_NAMES)).cast(pa.string()),
+            pa.array(balance_out, pa.int64(), mask=~has_balance),
+            pa.array(posting_out, pa.int64(), mask=~has_posting),
         ]
         yield pa.RecordBatch.from_arrays(columns, names=keep + ["status", "balance_cents", "posting_no"])
