@@ -122,7 +122,7 @@ def review_rating(reviews: DataFrame) -> tuple[DataFrame, float]:
             (F.coalesce(probs[3], F.lit(0.0)) + F.coalesce(probs[4], F.lit(0.0))).alias("positive_score"),
         )
 
-    judged = score(test).select(((F.col("positive_score") >= 0.5) == (F.col("label") >= 3)).cast("double").alias("hit"))
-    accuracy = judged.agg(F.avg("hit")).first()[0] or 0.0
+    calls = score(test).select(((F.col("positive_score") >= 0.5) == (F.col("label") >= 3)).cast("double").alias("hit"))
+    accuracy = calls.agg(F.avg("hit")).first()[0] or 0.0
     log.info("review rating model: held-out accuracy of the 4-5 star call %.4f", accuracy)
     return score(usable).select("line_id", "review_id", "predicted_rating", "positive_score"), accuracy
