@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.operators import market
 from tradeloom.session import new_run_dir
@@ -139,3 +140,20 @@ SELECT CAST(row_number() OVER (ORDER BY return_percentage DESC, trade_id) AS INT
 FROM ({STOCK_TABLE_SQL}) WHERE return_percentage IS NOT NULL
 ORDER BY return_percentage DESC, trade_id LIMIT 10
 """
+
+
+def stock_table_jdbc_round_trip(spark: SparkSession, data_dir: str, url: str, table: str,
+                                properties: dict[str, str], partitions: int = 8) -> DataFrame:
+    """Load the stock table into a database over JDBC and read it back in parallel.
+
+    Connection settings come from the caller. The target table is created
+    when absent; rows whose trade_id the table already holds are not written
+    again, so reruns add nothing. Inserts are batched, and the read-back
+    splits the trade_id range over ``partitions`` queries.
+    """
+    from tradeloom.sources.sinks import jdbc_idempotent_append, jdbc_scan
+
+    rows = stock_table(spark, data_dir)
+    jdbc_idempotent_append(rows, url, table, properties, ["trade_id"])
+    bounds = rows.agg(F.min("trade_id"), F.max("trade_id")).first()
+    return jdbc_scan(spark, url, table, properties, "trade_id", int(bounds[0] or 0), int(bounds[1] or 0) + 1, partitions)
