@@ -298,3 +298,18 @@ FROM ({_replay_sql("'PAYMENT'")}) o JOIN bank_requests r ON r.seq = o.seq
 """
 
 STREAM_FRAUD_ALERTS_SQL = f"SELECT seq, account_no, signed_amount FROM ({LEDGER_POSTINGS_SQL}) WHERE abs(signed_amount) > 50000"
+
+OPEN_ACCOUNTS_SQL = """
+WITH a AS (
+    SELECT seq, account_no, name,
+           CASE WHEN regexp_full_match(trim(opening_balance_text), '-?[0-9]+(\\.[0-9]+)?')
+                THEN CAST(round(CAST(trim(opening_balance_text) AS DECIMAL(30,12)), 2) AS DECIMAL(18,2)) END AS opening_balance
+    FROM account_applications
+), v AS (SELECT *, account_no IS NOT NULL AND opening_balance IS NOT NULL AS valid FROM a),
+f AS (SELECT account_no, min(seq) AS first_seq FROM v WHERE valid GROUP BY account_no)
+SELECT v.seq, v.account_no, v.name, v.opening_balance,
+       CASE WHEN NOT v.valid THEN 'INVALID_INPUT'
+            WHEN v.account_no IN (SELECT account_no FROM bank_accounts) THEN 'DUPLICATE_ACCOUNT'
+            WHEN v.seq = f.first_seq THEN 'OPENED' ELSE 'DUPLICATE_ACCOUNT' END AS status
+FROM v LEFT JOIN f ON f.account_no = v.account_no
+"""

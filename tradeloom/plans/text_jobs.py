@@ -114,3 +114,33 @@ SELECT word, count(*) AS count
 FROM (SELECT unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')) AS word FROM reviews)
 GROUP BY word
 """
+
+# Review lines in DuckDB SQL: a line is usable when it is one JSON object
+# whose reviewText is a string.
+
+REVIEW_USABLE_SQL = """
+SELECT *, coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' END, false) AS is_object,
+       coalesce(CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT'
+                     THEN json_type(line, '$.reviewText') = 'VARCHAR' END, false) AS usable
+FROM reviews
+"""
+
+REVIEW_LINE_QUARANTINE_SQL = f"""
+SELECT line_id, file_name, CASE WHEN NOT is_object THEN 'BAD_JSON' ELSE 'MISSING_TEXT' END AS reason
+FROM ({REVIEW_USABLE_SQL}) WHERE NOT usable
+"""
+
+REVIEW_FILE_LINE_COUNTS_SQL = f"""
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE usable) AS usable,
+       count(*) FILTER (WHERE NOT usable) AS quarantined
+FROM ({REVIEW_USABLE_SQL}) GROUP BY ROLLUP (file_name)
+"""
+
+REVIEW_WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM (
+    SELECT unnest(regexp_extract_all(lower(json_extract_string(line, '$.reviewText')), '[\\p{{L}}\\p{{N}}_]+')) AS word
+    FROM ({REVIEW_USABLE_SQL}) WHERE usable
+) GROUP BY word
+"""
+
+TOP_REVIEW_WORDS_SQL = f"SELECT word, count FROM ({REVIEW_WORD_COUNT_SQL}) ORDER BY count DESC, word LIMIT 100"
