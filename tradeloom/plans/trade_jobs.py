@@ -316,3 +316,50 @@ SELECT CAST(row_number() OVER (ORDER BY trades DESC, investor_id) AS INT) AS ran
        trades / (SELECT count(*) FROM a) AS trade_share, value
 FROM v ORDER BY rank LIMIT 50
 """
+
+# Broker files in DuckDB SQL, with the shipped layouts' column positions
+# (kestrel and ortolan have seven fields, tamarind five).
+
+BROKER_FILE_INGEST_SQL = """
+WITH c AS (
+    SELECT line_id, file_name, broker, line_no, regexp_replace(line, '\\r$', '') AS text FROM trade_file_lines
+), d AS (
+    SELECT *, string_split(text, ',') AS f FROM c WHERE line_no > 1 AND trim(text) <> ''
+), m AS (
+    SELECT line_id, file_name, broker, f[1] AS trade_id,
+           CASE broker WHEN 'ortolan' THEN f[4] ELSE f[2] END AS investor_id,
+           CASE broker WHEN 'kestrel' THEN f[3] WHEN 'ortolan' THEN f[2] END AS trade_date,
+           CASE broker WHEN 'kestrel' THEN f[4] WHEN 'ortolan' THEN f[3] END AS isin,
+           CASE broker WHEN 'tamarind' THEN f[3] ELSE f[5] END AS side,
+           CASE broker WHEN 'tamarind' THEN f[4] ELSE f[6] END AS quantity,
+           CASE broker WHEN 'tamarind' THEN f[5] ELSE f[7] END AS price
+    FROM d WHERE len(f) = CASE broker WHEN 'tamarind' THEN 5 ELSE 7 END
+)
+SELECT line_id, file_name, broker, TRY_CAST(trim(trade_id) AS BIGINT) AS trade_id, investor_id, trade_date, isin,
+       CASE side WHEN 'B' THEN 'BUY' WHEN 'S' THEN 'SELL' ELSE side END AS side,
+       TRY_CAST(trim(quantity) AS BIGINT) AS quantity, TRY_CAST(trim(price) AS DECIMAL(18,2)) AS price
+FROM m
+"""
+
+DAILY_TRADE_FILES_UNION_SQL = f"""
+SELECT line_id, file_name, trade_id, investor_id, trade_date, isin, side, quantity, price
+FROM ({BROKER_FILE_INGEST_SQL}) WHERE broker = 'kestrel'
+"""
+
+FILE_RECORD_COUNTS_SQL = """
+WITH c AS (
+    SELECT file_name, broker, line_no, regexp_replace(line, '\\r$', '') AS text FROM trade_file_lines
+), d AS (
+    SELECT file_name, line_no > 1 AND trim(text) <> '' AS is_data,
+           len(string_split(text, ',')) = CASE broker WHEN 'tamarind' THEN 5 ELSE 7 END AS fits
+    FROM c
+)
+SELECT file_name, count(*) FILTER (WHERE is_data) AS data_lines,
+       count(*) FILTER (WHERE is_data AND fits) AS loaded, count(*) FILTER (WHERE is_data AND NOT fits) AS quarantined
+FROM d GROUP BY ROLLUP (file_name)
+"""
+
+FIRST_DELIVERY_SQL = f"""
+SELECT i.* FROM ({BROKER_FILE_INGEST_SQL}) i
+WHERE i.line_id IN (SELECT min(line_id) FROM trade_file_lines GROUP BY file_name, line_no)
+"""
