@@ -184,3 +184,27 @@ SELECT investor_id, tax_year,
        CAST(coalesce(sum(coalesce(tax, 0)), 0) AS DECIMAL(38,2)) AS tax_due
 FROM ({TAX_COMPUTATION_SQL}) GROUP BY investor_id, tax_year
 """
+
+UNREALIZED_GAINS_SQL = f"""
+WITH pos AS (
+    SELECT investor_id, isin, CAST(sum(remaining_quantity) AS BIGINT) AS open_quantity,
+           CAST(sum(remaining_cost) AS DECIMAL(38,2)) AS open_cost
+    FROM ({FIFO_OPEN_LOTS_SQL}) GROUP BY investor_id, isin
+), bars AS (
+    SELECT isin, bar_id, CAST(try_strptime(trim(trade_date), '%Y-%m-%d') AS DATE) AS d,
+           CAST(round(CAST(trim(close_price) AS DECIMAL(30,12)), 2) AS DECIMAL(18,2)) AS close
+    FROM price_bars
+    WHERE isin IS NOT NULL
+      AND regexp_full_match(trim(trade_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(trim(trade_date), '%Y-%m-%d') IS NOT NULL
+      AND regexp_full_match(trim(open_price), '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(trim(close_price), '-?[0-9]+(\\.[0-9]+)?')
+      AND regexp_full_match(trim(volume), '[0-9]+')
+), latest AS (
+    SELECT isin, close FROM (
+        SELECT *, row_number() OVER (PARTITION BY isin ORDER BY d DESC, bar_id DESC) AS r FROM bars WHERE d <= DATE '2026-12-31'
+    ) WHERE r = 1
+)
+SELECT p.investor_id, p.isin, p.open_quantity, p.open_cost, l.close AS last_close,
+       CAST(p.open_quantity * l.close AS DECIMAL(38,2)) AS market_value,
+       CAST(p.open_quantity * l.close - p.open_cost AS DECIMAL(38,2)) AS unrealized_gain
+FROM pos p LEFT JOIN latest l ON l.isin = p.isin
+"""

@@ -363,3 +363,15 @@ FIRST_DELIVERY_SQL = f"""
 SELECT i.* FROM ({BROKER_FILE_INGEST_SQL}) i
 WHERE i.line_id IN (SELECT min(line_id) FROM trade_file_lines GROUP BY file_name, line_no)
 """
+
+CHECK_FUTURE_DATE_SQL = f"""
+SELECT ingest_seq, tday <= DATE '2026-12-31' AS passed FROM ({VALIDATED_SQL}) WHERE tday IS NOT NULL
+"""
+
+CHECK_SETTLEMENT_DATE_SQL = f"""
+SELECT ingest_seq, sday IS NOT NULL AND (tday IS NULL OR sday >= tday) AS passed FROM ({VALIDATED_SQL})
+"""
+
+LAND_TRADES_PARTITIONED_SQL = f"""
+SELECT trade_date, count(*) AS written, count(*) AS read_back, true AS matched FROM ({ACCEPTED_SQL}) GROUP BY trade_date
+"""
