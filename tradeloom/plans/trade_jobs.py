@@ -143,7 +143,19 @@ def land_partitioned(accepted_trades: DataFrame, path: str) -> DataFrame:
     ordered = accepted_trades.repartitionByRange("trade_date", "trade_id")
     ordered.write.mode("errorifexists").partitionBy("trade_date").parquet(path)
     written = accepted_trades.groupBy("trade_date").agg(F.count(F.lit(1)).alias("written"))
-    read_back = spark.read.schema(accepted_trades.schema).parquet(path).groupBy("trade_date").agg(F.count(F.lit(1)).alias("read_back"))
+    # One listing task per date folder would schedule thousands of tiny tasks;
+    # the cluster's parallelism lists them in a few, each taking many folders.
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        landed = spark.read.schema(accepted_trades.schema).parquet(path)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    read_back = landed.groupBy("trade_date").agg(F.count(F.lit(1)).alias("read_back"))
     report = written.join(read_back, "trade_date", "full").select(
         "trade_date",
         F.coalesce("written", F.lit(0)).alias("written"),
