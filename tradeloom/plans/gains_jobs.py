@@ -208,3 +208,38 @@ SELECT p.investor_id, p.isin, p.open_quantity, p.open_cost, l.close AS last_clos
        CAST(p.open_quantity * l.close - p.open_cost AS DECIMAL(38,2)) AS unrealized_gain
 FROM pos p LEFT JOIN latest l ON l.isin = p.isin
 """
+
+CARRY_HOLDINGS_FIFO_SQL = f"""
+WITH ev AS (
+    SELECT investor_id, isin, 'TRADE' AS source, 1 AS source_order, trade_id AS id, trade_date AS d, side,
+           CAST(quantity AS DECIMAL(38,4)) AS q, CAST(NULL AS DECIMAL(18,2)) AS lot_cost, price
+    FROM ({ACCEPTED_SQL})
+    UNION ALL
+    SELECT investor_id, isin, 'LOT', 0, lot_id, acquired, 'BUY', CAST(quantity AS DECIMAL(38,4)), total_cost, NULL
+    FROM opening_holdings
+), w AS (
+    SELECT *, sum(CASE WHEN side = 'BUY' THEN q ELSE 0 END) OVER k AS b,
+              sum(CASE WHEN side = 'SELL' THEN q ELSE 0 END) OVER k AS s
+    FROM ev WINDOW k AS (PARTITION BY investor_id, isin ORDER BY d, source_order, id ROWS UNBOUNDED PRECEDING)
+), u AS (
+    SELECT *, s - greatest(0, max(s - b) OVER k) AS e
+    FROM w WINDOW k AS (PARTITION BY investor_id, isin ORDER BY d, source_order, id ROWS UNBOUNDED PRECEDING)
+), p AS (
+    SELECT *, coalesce(lag(e) OVER (PARTITION BY investor_id, isin ORDER BY d, source_order, id), 0) AS e_prev FROM u
+), m AS (
+    SELECT x.source AS buy_source, x.id AS buy_id, y.id AS sell_trade_id, x.investor_id, x.isin,
+           x.d AS buy_date, y.d AS sell_date, least(x.b, y.e) - greatest(x.b - x.q, y.e_prev) AS qty,
+           x.q AS lot_q, x.lot_cost, x.price AS buy_price, y.price AS sell_price
+    FROM (SELECT * FROM p WHERE side = 'BUY') x
+    JOIN (SELECT * FROM p WHERE side = 'SELL' AND e > e_prev) y
+      ON x.investor_id = y.investor_id AND x.isin = y.isin AND x.b - x.q < y.e AND y.e_prev < x.b
+)
+SELECT buy_source, buy_id, sell_trade_id, investor_id, isin, buy_date, sell_date,
+       CAST(qty AS DECIMAL(18,4)) AS quantity,
+       CASE WHEN buy_source = 'LOT' THEN CAST(CAST(
+                (2 * CAST(round(lot_cost * 100) AS HUGEINT) * CAST(round(qty * 10000) AS HUGEINT) + CAST(round(lot_q * 10000) AS HUGEINT))
+                // (2 * CAST(round(lot_q * 10000) AS HUGEINT)) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2))
+            ELSE CAST(qty * buy_price AS DECIMAL(38,2)) END AS cost,
+       CAST(qty * sell_price AS DECIMAL(38,2)) AS proceeds
+FROM m
+"""
