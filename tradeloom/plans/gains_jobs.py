@@ -243,3 +243,29 @@ SELECT buy_source, buy_id, sell_trade_id, investor_id, isin, buy_date, sell_date
        CAST(qty * sell_price AS DECIMAL(38,2)) AS proceeds
 FROM m
 """
+
+HOLDINGS_UPSERT_SQL = f"""
+WITH ev AS (
+    SELECT investor_id, isin, 'TRADE' AS source, 1 AS source_order, trade_id AS id, trade_date AS d, side,
+           CAST(quantity AS DECIMAL(38,4)) AS q, CAST(NULL AS DECIMAL(18,2)) AS lot_cost, price
+    FROM ({ACCEPTED_SQL})
+    UNION ALL
+    SELECT investor_id, isin, 'LOT', 0, lot_id, acquired, 'BUY', CAST(quantity AS DECIMAL(38,4)), total_cost, NULL
+    FROM opening_holdings
+), w AS (
+    SELECT *, sum(CASE WHEN side = 'BUY' THEN q ELSE 0 END) OVER k AS b,
+              sum(CASE WHEN side = 'SELL' THEN q ELSE 0 END) OVER k AS s
+    FROM ev WINDOW k AS (PARTITION BY investor_id, isin ORDER BY d, source_order, id ROWS UNBOUNDED PRECEDING)
+), u AS (
+    SELECT *, s - greatest(0, max(s - b) OVER k) AS e
+    FROM w WINDOW k AS (PARTITION BY investor_id, isin ORDER BY d, source_order, id ROWS UNBOUNDED PRECEDING)
+), r AS (
+    SELECT *, least(q, greatest(b - max(e) OVER (PARTITION BY investor_id, isin), 0)) AS remaining FROM u
+)
+SELECT source AS lot_source, id AS lot_id, investor_id, isin, d AS acquired, CAST(remaining AS DECIMAL(18,4)) AS quantity,
+       CASE WHEN source = 'LOT' THEN CAST(CAST(
+                (2 * CAST(round(lot_cost * 100) AS HUGEINT) * CAST(round(remaining * 10000) AS HUGEINT) + CAST(round(q * 10000) AS HUGEINT))
+                // (2 * CAST(round(q * 10000) AS HUGEINT)) AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2))
+            ELSE CAST(remaining * price AS DECIMAL(18,2)) END AS total_cost
+FROM r WHERE side = 'BUY' AND remaining > 0
+"""
