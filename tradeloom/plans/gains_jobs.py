@@ -269,3 +269,18 @@ SELECT source AS lot_source, id AS lot_id, investor_id, isin, d AS acquired, CAS
             ELSE CAST(remaining * price AS DECIMAL(18,2)) END AS total_cost
 FROM r WHERE side = 'BUY' AND remaining > 0
 """
+
+INVESTOR_STATEMENTS_SQL = f"""
+WITH o AS (SELECT investor_id, sum(remaining_cost) AS open_cost FROM ({FIFO_OPEN_LOTS_SQL}) GROUP BY investor_id),
+g AS (
+    SELECT investor_id, sum(gain) FILTER (WHERE term = 'STCG') AS stcg, sum(gain) FILTER (WHERE term = 'LTCG') AS ltcg
+    FROM ({REALIZED_GAINS_SQL}) GROUP BY investor_id
+),
+t AS (SELECT investor_id, sum(tax_due) AS tax_due FROM ({TAX_REPORT_SQL}) GROUP BY investor_id),
+ids AS (SELECT investor_id FROM o UNION SELECT investor_id FROM g UNION SELECT investor_id FROM t)
+SELECT ids.investor_id, trim(i.name) AS name,
+       CAST(coalesce(o.open_cost, 0) AS DECIMAL(38,2)) AS open_cost, CAST(coalesce(g.stcg, 0) AS DECIMAL(38,2)) AS stcg,
+       CAST(coalesce(g.ltcg, 0) AS DECIMAL(38,2)) AS ltcg, CAST(coalesce(t.tax_due, 0) AS DECIMAL(38,2)) AS tax_due
+FROM ids LEFT JOIN o ON o.investor_id = ids.investor_id LEFT JOIN g ON g.investor_id = ids.investor_id
+LEFT JOIN t ON t.investor_id = ids.investor_id LEFT JOIN investors i ON i.investor_id = ids.investor_id
+"""
