@@ -14,5 +14,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     an executor that may be lost.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
