@@ -61,11 +61,13 @@ def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     total = int(lengths.sum())
     if not total:
         return values[:0]
-    before = np.cumsum(lengths) - lengths
-    return values[np.repeat(starts - before, lengths) + np.arange(total)]
+    kind = np.int32 if max(total, len(values)) < 2**31 else np.int64
+    places = np.repeat((starts - np.cumsum(lengths) + lengths).astype(kind), lengths)
+    places += np.arange(total, dtype=kind)
+    return values.take(places)
 
 
-def text_slices(offsets: np.ndarray, most_bytes: int = 8_000_000):
+def text_slices(offsets: np.ndarray, most_bytes: int = 2_000_000):
     """Ranges of texts that together hold about ``most_bytes``, so that work arrays stay small."""
     at, n = 0, len(offsets) - 1
     while at < n:

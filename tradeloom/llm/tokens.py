@@ -6,6 +6,8 @@ import json
 import os
 import re
 import string
+from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,7 @@ def word_cuts(data: np.ndarray, offsets: np.ndarray, marks: np.ndarray) -> np.nd
     """
     blank = byte_class(BLANKS)[data]
     cut = np.zeros(len(data), bool)
-    cut[1:] = blank[1:] & ~blank[:-1]
+    cut[1:] = blank[1:] > blank[:-1]
     at = np.flatnonzero(cut)
     unsure = (data[at - 2] == 0xC2) | np.isin(data[np.maximum(at - 3, 0)], WIDE_BLANK_LEADS)
     cut[at[unsure]] = False
@@ -74,25 +76,25 @@ class WordTokenizer:
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each word has."""
         tokenize, plain, spelling = self.tokenizer.model.tokenize, PLAIN_WORD.fullmatch, self.spelling
         line_break = [] if self.drops_blanks else self.whole("\n")
-        flat, lengths = [], []
-        for word in words:
+        flat, lengths = array("I"), array("I")
+        for word in chain.from_iterable(words[at : at + 10_000].cast(pa.large_string()).to_pylist() for at in range(0, len(words), 10_000)):
             before = len(flat)
             match = plain(word)
             if match is None:
-                flat += self.whole(word)
+                flat.extend(self.whole(word))
             else:
                 if self.drops_blanks:
                     word = match[2].lower()
                 elif match[1] == "\n":
-                    flat += line_break
+                    flat.extend(line_break)
                     word = match[2]
-                flat += [t.id for t in tokenize(word if word.isascii() and word[0] != " " else word.translate(spelling))]
+                flat.extend([t.id for t in tokenize(word if word.isascii() and word[0] != " " else word.translate(spelling))])
             lengths.append(len(flat) - before)
-        return np.array(flat, np.uint32), np.array(lengths, np.int64)
+        return np.frombuffer(flat, np.uint32), np.frombuffer(lengths, np.uint32).astype(np.int64)
 
     def encode(self, texts: pa.Array):
         """Yield (first text, ids, where each text's ids start and end) for ranges of the texts in order."""
@@ -100,7 +102,7 @@ class WordTokenizer:
         cuts = word_cuts(data, offsets, self.marks)
         coded = pieces_of(data, cuts).dictionary_encode()
         codes = coded.indices.to_numpy()
-        flat, lengths = self.word_ids(coded.dictionary.cast(pa.large_string()).to_pylist())
+        flat, lengths = self.word_ids(coded.dictionary)
         starts = np.cumsum(lengths) - lengths
         first_word = np.searchsorted(cuts[:-1], offsets)
         for at, to in text_slices(offsets):
