@@ -40,7 +40,7 @@ def test_long_runs_match_row_loop():
     rng = random.Random(7)
     rows = []
     for account in range(12):
-        opening = rng.choice([0, 500, 100_000, 5_000_000])
+        opening = rng.choice([-5000, -900_000, 0, 500, 100_000, 5_000_000])
         length = rng.choice([1, 3, 63, 64, 65, 700, 5000])
         unknown = account == 5
         for _ in range(length):
@@ -52,3 +52,8 @@ def test_long_runs_match_row_loop():
     for batch_rows in (17, 1000, 100_000):
         assert run_fold(rows, batch_rows) == expected
     assert any(s == fold.STATUS_INSUFFICIENT for s, _, _ in expected)
+
+
+def test_deposits_on_an_overdrawn_account_are_accepted():
+    rows = [(1, fold.PENDING, False, 100, -5000)] * 70
+    assert run_fold(rows, 1000) == [(fold.STATUS_OK, -5000 + 100 * k, k) for k in range(1, 71)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of an ISIN: country letters, nine letters or digits, one check digit.
-ISIN_SHAPE = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]$"
+ISIN_SHAPE = r"^[A-Z]{2}[A-Z0-9]{9}[0-9]\z"
 
 
 def isin_digits(c: str | Column) -> Column:

@@ -16,10 +16,10 @@ MONEY = "decimal(18,2)"
 WIDE_MONEY = "decimal(38,2)"
 
 # Text shapes accepted by the parsers below.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-DIGITS = r"^[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+MONEY_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+DIGITS = r"^[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from tradeloom.functions.parsing import MONEY, WIDE_MONEY, is_plain_decimal, parse_digits, parse_money, trimmed
 from tradeloom.operators import ledger_fold as fold
-from tradeloom.session import broadcast_if_small
 
 MONEY_KINDS = ["DEPOSIT", "WITHDRAW", "PAYMENT"]
 DEBIT_KINDS = ["WITHDRAW", "PAYMENT"]
@@ -66,7 +65,7 @@ def _account_master(accounts: DataFrame) -> DataFrame:
 def resolve_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """seq, parsed account_no and FOUND, CUSTOMER_NOT_FOUND or INVALID_INPUT."""
     parsed = requests.select("seq", parse_digits("account_no_text").alias("account_no"))
-    ids = broadcast_if_small(accounts.select("account_no", F.lit(True).alias("known")))
+    ids = accounts.select("account_no", F.lit(True).alias("known"))
     joined = parsed.join(ids, "account_no", "left")
     resolution = (
         F.when(F.col("account_no").isNull(), F.lit(fold.STATUS_INPUT))
@@ -91,7 +90,7 @@ def _check_code() -> Column:
 
 def fold_input(parsed_known: DataFrame, accounts: DataFrame) -> DataFrame:
     """Parsed requests with a parsed account number, checked and ready for the fold."""
-    joined = parsed_known.join(broadcast_if_small(_account_master(accounts)), "account_no", "left")
+    joined = parsed_known.join(_account_master(accounts), "account_no", "left")
     return joined.select(
         "account_no", "seq", "kind", "amount", "date_text", "method", "requested_at", "name",
         _check_code().cast("int").alias("check_code"),
@@ -281,7 +280,7 @@ def approx_daily_active_accounts(requests: DataFrame, rsd: float = 0.01) -> Data
 def post_deposits(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """Deposit requests accepted or rejected; deposits never depend on the balance."""
     deposits = parse_requests(requests.where(F.col("kind") == "DEPOSIT"))
-    ids = broadcast_if_small(accounts.select("account_no", F.lit(True).alias("known")))
+    ids = accounts.select("account_no", F.lit(True).alias("known"))
     joined = deposits.join(ids, "account_no", "left")
     status = (
         F.when(F.col("account_no").isNull(), F.lit(fold.STATUS_INPUT))
@@ -316,7 +315,7 @@ def open_accounts(accounts: DataFrame, applications: DataFrame) -> DataFrame:
         .cast(MONEY).alias("opening_balance"),
     )
     valid = F.col("account_no").isNotNull() & F.col("opening_balance").isNotNull()
-    existing = broadcast_if_small(accounts.select("account_no", F.lit(True).alias("_exists")))
+    existing = accounts.select("account_no", F.lit(True).alias("_exists"))
     first_valid = (
         apps.where(valid)
         .groupBy("account_no")

@@ -65,8 +65,9 @@ def fold_run(balance: int, codes: np.ndarray, debit: np.ndarray, amount: np.ndar
     ``balance + P[k]`` (P the running sum of signed amounts). A debit is
     refused exactly when that balance, raised by the amounts of debits
     refused so far, is negative; refusals only raise later balances, so each
-    refusal is found as the first P[k] below a falling threshold. Blocks
-    whose minimum is not below the threshold are skipped whole. Returns
+    refusal is found as the first debit with P[k] below a falling threshold.
+    Deposits and other requests are never refused, however low the balance
+    is. Blocks whose minimum is not below the threshold are skipped whole. Returns
     status codes (indexes into ``STATUS_NAMES``), balances after,
     accepted-posting flags and the final balance.
     """
@@ -74,14 +75,15 @@ def fold_run(balance: int, codes: np.ndarray, debit: np.ndarray, amount: np.ndar
     delta = np.where(pending, np.where(debit, -amount, amount), 0)
     prefix = np.cumsum(delta)
     n = len(prefix)
-    block_min = np.minimum.reduceat(prefix, np.arange(0, n, BLOCK))
+    after_debit = np.where(pending & debit, prefix, np.iinfo(np.int64).max)
+    block_min = np.minimum.reduceat(after_debit, np.arange(0, n, BLOCK))
     refused = np.zeros(n, dtype=bool)
     threshold = -balance
     k = 0
     while k < n:
         block = k // BLOCK
         end = min((block + 1) * BLOCK, n)
-        hits = np.flatnonzero(prefix[k:end] < threshold)
+        hits = np.flatnonzero(after_debit[k:end] < threshold)
         if len(hits):
             j = k + int(hits[0])
         else:
@@ -89,7 +91,7 @@ def fold_run(balance: int, codes: np.ndarray, debit: np.ndarray, amount: np.ndar
             if not len(later):
                 break
             b = block + 1 + int(later[0])
-            j = b * BLOCK + int(np.flatnonzero(prefix[b * BLOCK:min((b + 1) * BLOCK, n)] < threshold)[0])
+            j = b * BLOCK + int(np.flatnonzero(after_debit[b * BLOCK:min((b + 1) * BLOCK, n)] < threshold)[0])
         refused[j] = True
         threshold -= int(amount[j])
         k = j + 1

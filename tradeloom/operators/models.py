@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.parsing import parse_digits, parse_money
 from tradeloom.functions.tokens import word_tokens
-from tradeloom.session import broadcast_if_small
 from tradeloom.sources import reviews as review_source
 
 log = logging.getLogger(__name__)
@@ -50,9 +49,9 @@ def fraud_features(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         parse_digits("account_no_text").alias("account_no"),
         parse_money("amount_text").cast("double").alias("amount"),
     )
-    master = broadcast_if_small(accounts.select(
+    master = accounts.select(
         "account_no", F.col("opening_balance").cast("double").alias("opening"), F.col("opened_at")
-    ))
+    )
     joined = parsed.join(master, "account_no", "left")
     amount = F.coalesce(F.abs("amount"), F.lit(0.0))
     return joined.select(

@@ -85,7 +85,7 @@ def custom_keyed_job(
         for batch in batches:
             pairs = mapper(batch)
             if combiner is not None and len(pairs):
-                pairs = pd.concat([combiner(g) for _, g in pairs.groupby(key, sort=False)], ignore_index=True)
+                pairs = pd.concat([combiner(g) for _, g in pairs.groupby(key, sort=False, dropna=False)], ignore_index=True)
             yield pairs
 
     pairs = df.mapInPandas(map_side, pair_schema)

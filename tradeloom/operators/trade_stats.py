@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.parsing import WIDE_MONEY
-from tradeloom.session import broadcast_if_small
 
 
 def trade_value():
@@ -57,7 +56,7 @@ def top_traded_securities(accepted: DataFrame, securities: DataFrame, n: int = 2
     )
     order = [F.col("value").desc(), F.col("isin").asc()]
     top = per_isin.orderBy(*order).limit(n)
-    names = broadcast_if_small(securities.select("isin", "company").dropDuplicates(["isin"]))
+    names = F.broadcast(securities.select("isin", "company").dropDuplicates(["isin"]))
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.join(names, "isin", "left").select("rank", "isin", "company", "value", "trades")
 

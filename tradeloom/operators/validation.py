@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.identifiers import is_valid_isin, normalized_side
 from tradeloom.functions.parsing import parse_iso_date
-from tradeloom.session import broadcast_if_small
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
@@ -74,7 +73,7 @@ def with_first_arrival(trades: DataFrame) -> DataFrame:
 def with_known_investor(trades: DataFrame, investors: DataFrame) -> DataFrame:
     """Adds ``known_investor``: investor_id equals an investor master id exactly."""
     ids = investors.select("investor_id").distinct().withColumn("_known", F.lit(True))
-    joined = trades.join(broadcast_if_small(ids), "investor_id", "left")
+    joined = trades.join(ids, "investor_id", "left")
     return joined.withColumn("known_investor", F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
 
 

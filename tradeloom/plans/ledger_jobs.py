@@ -131,18 +131,24 @@ def settle_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Application outcomes; opened accounts are appended to a new version of the master."""
+    """Application outcomes; opened accounts are appended to a new version of the master.
+
+    Every application for a taken number is written to a warnings table beside it.
+    """
     accounts = _accounts(spark, data_dir)
-    result = cut_lineage(ledger.open_accounts(accounts, read_table(spark, data_dir, "account_applications")))
-    opened = result.where(F.col("status") == "OPENED").select(
-        "account_no", "name", "opening_balance",
-        F.lit(None).cast("string").alias("address"), F.lit(None).cast("timestamp").alias("opened_at"),
+    applications = read_table(spark, data_dir, "account_applications")
+    result = cut_lineage(ledger.open_accounts(accounts, applications))
+    opened = result.where(F.col("status") == "OPENED").join(applications.select("seq", "applied_at"), "seq").select(
+        "account_no", "name", "opening_balance", F.lit(None).cast("string").alias("address"),
+        F.col("applied_at").cast(accounts.schema["opened_at"].dataType).alias("opened_at"),
     )
-    master = f"{new_run_dir(spark, 'accounts')}/bank_accounts"
+    run = new_run_dir(spark, "accounts")
+    master = f"{run}/bank_accounts"
     append_table(accounts.select("account_no", "name", "opening_balance", "address", "opened_at"), master)
     append_table(opened, master)
-    for row in result.where(F.col("status") == "DUPLICATE_ACCOUNT").select("seq", "account_no").limit(100).collect():
-        log.warning("application %s: account %s is already taken", row["seq"], row["account_no"])
+    taken = f"{run}/warnings"
+    result.where(F.col("status") == "DUPLICATE_ACCOUNT").select("seq", "account_no", "name").write.parquet(taken)
+    log.warning("%s applications for account numbers already taken, listed in %s", spark.read.parquet(taken).count(), taken)
     return result
 
 

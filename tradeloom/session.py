@@ -1,18 +1,13 @@
-"""Session helpers: shared work folders and size-checked broadcasts."""
+"""Session helpers: shared work folders and cut plans."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-# Broadcast joins are used only for sides whose row count is checked to be
-# at or below this bound; larger sides fall back to a shuffle join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
@@ -42,13 +37,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder, cutting the plan's lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise leave a shuffle join."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df

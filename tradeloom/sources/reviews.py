@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 BAD_JSON = "BAD_JSON"
 MISSING_TEXT = "MISSING_TEXT"
 
-# JSON allows these whitespace characters around a document.
-_JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+# An object may repeat a key; the last value counts, as in most JSON readers.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def _parsed(line: Column) -> tuple[Column, Column]:
-    stripped = F.regexp_replace(line, _JSON_SPACE, "")
-    value = F.try_parse_json(stripped)
-    is_object = value.isNotNull() & F.schema_of_variant(value).startswith("OBJECT") & stripped.endswith("}")
+    # The parser stops at the end of the first value. Only a line that holds
+    # exactly one value can be read both as the sole entry of an array and as
+    # the field of an object, since what may follow the value differs.
+    in_array = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}")))
+    value = F.try_variant_get(in_array, "$[0]", "variant")
+    is_object = in_array.isNotNull() & in_object.isNotNull() & F.schema_of_variant(value).startswith("OBJECT")
     return value, is_object
 
 
@@ -26,6 +30,7 @@ def parse_reviews(reviews: DataFrame) -> DataFrame:
     string. Parsing is native (``try_parse_json`` to a variant), so JSON
     escapes are decoded and malformed lines give NULL instead of failing.
     """
+    reviews.sparkSession.conf.set(REPEATED_KEYS, "true")
     value, is_object = _parsed(F.col("line"))
     text_type = F.schema_of_variant(F.variant_get(value, "$.reviewText", "variant"))
     reason = F.when(~F.coalesce(is_object, F.lit(False)), F.lit(BAD_JSON)).when(

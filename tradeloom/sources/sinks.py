@@ -56,8 +56,9 @@ def idempotent_append(
     for attempt in range(1, attempts + 1):
         try:
             new_rows = source
-            if table_exists(spark, path):
-                existing = spark.read.parquet(path).select(*keys).distinct()
+            if path_exists(spark, path):
+                # Also after an interrupted first load, which leaves files but no success marker.
+                existing = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
                 new_rows = source.join(existing, list(keys), "left_anti")
             new_rows.write.mode("append").parquet(path)
             return attempt
@@ -105,9 +106,8 @@ def jdbc_idempotent_append(df: DataFrame, url: str, table: str, properties: dict
                            column_types: str | None = None, batch_size: int = 10000) -> None:
     """Append rows whose keys the database table does not hold yet."""
     spark = df.sparkSession
-    try:
-        existing = spark.read.jdbc(url, table, properties=properties).select(*keys)
-        df = df.join(existing, list(keys), "left_anti")
-    except Exception:  # the table does not exist yet; the append creates it
-        pass
+    # An append of no rows creates the table when it is absent, so any error of the read is a real one.
+    jdbc_append(df.limit(0), url, table, properties, column_types)
+    existing = spark.read.jdbc(url, table, properties=properties).select(*keys)
+    df = df.join(existing, list(keys), "left_anti")
     jdbc_append(df, url, table, properties, column_types, batch_size)
