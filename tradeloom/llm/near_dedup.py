@@ -139,9 +139,11 @@ def document_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     placed = classes.select("id", "hashes").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     regions = F.array(*[F.xxhash64(F.lit(k), F.slice("hashes", k * LEAST_DEPTH + 1, LEAST_DEPTH)) for k in range(ORDERS)])
-    shared = placed.withColumn("region", F.explode(regions))
+    # Signatures are large, so they are sent only to the few regions that still need them.
+    shared = placed.select("id", "component", F.explode(regions).alias("region"))
     split = shared.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("region")
-    cells = comparison_cells(shared.join(split, "region"), ["region"], "id", BLOCK_ROWS)
+    members = saved(shared.join(split, "region"), "open-regions")
+    cells = comparison_cells(members, ["region"], "id", BLOCK_ROWS).join(classes.select("id", "hashes"), "id")
     tasks = max(1, -(-classes.count() // BATCH_ROWS))
     share = percent / 100
     # Four standard deviations below what signatures of just similar documents agree in.
