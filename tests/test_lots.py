@@ -77,23 +77,37 @@ def accepted_small(spark, small_dir):
         read_table(spark, small_dir, "trades"), read_table(spark, small_dir, "investors"))).cache()
 
 
-@pytest.mark.parametrize("chunk_rows,max_key_rows", [(lots.CHUNK_ROWS, lots.MAX_KEY_ROWS), (lots.CHUNK_ROWS, 0), (3, 0), (1, 0)])
-def test_fifo_matches_queue_model_on_whole_table(spark, accepted_small, chunk_rows, max_key_rows):
+@pytest.mark.parametrize("chunk_rows", [lots.CHUNK_ROWS, 3, 1])
+def test_fifo_matches_queue_model_on_whole_table(spark, accepted_small, chunk_rows):
     trades = accepted_small
     acc = trades.select("investor_id", "isin", "trade_id", "trade_date", "side", "quantity", "price").collect()
     matches, unmatched, open_lots = queue_model(acc)
-    got = {(r["buy_trade_id"], r["sell_trade_id"]): r["quantity"] for r in lots.fifo_matches(trades, chunk_rows, max_key_rows).collect()}
+    got = {(r["buy_trade_id"], r["sell_trade_id"]): r["quantity"] for r in lots.fifo_matches(trades, chunk_rows).collect()}
     assert got == matches
-    unmatched_got = lots.unmatched_sells(trades, chunk_rows, max_key_rows).collect()
+    unmatched_got = lots.unmatched_sells(trades, chunk_rows).collect()
     assert {r["sell_trade_id"]: r["unmatched_quantity"] for r in unmatched_got} == unmatched
-    open_got = lots.fifo_open_lots(trades, chunk_rows, max_key_rows).collect()
+    open_got = lots.fifo_open_lots(trades, chunk_rows).collect()
     assert {r["buy_trade_id"]: r["remaining_quantity"] for r in open_got} == open_lots
     # Repartitioning the input changes nothing.
     shuffled = trades.repartition(13)
     assert lots.fifo_matches(shuffled).count() == len(matches)
 
 
-def test_carried_lots_come_first_and_cost_pro_rata(spark):
+def test_chunks_follow_the_order_and_have_similar_sizes(spark, accepted_small):
+    rows = lots.with_chunks(lots.trade_events(accepted_small), lots.KEYS, lots.TRADE_ORDER, 20).collect()
+    by_key = collections.defaultdict(list)
+    for r in rows:
+        by_key[(r["investor_id"], r["isin"])].append((r["trade_date"], r["trade_id"], tuple(r["_chunk"])))
+    busiest = [chunk for *_, chunk in sorted(max(by_key.values(), key=len))]
+    assert len(rows) == accepted_small.count()
+    assert busiest == sorted(busiest)
+    assert len(set(busiest)) <= 2 * len(busiest) / 20 + 1
+    assert max(collections.Counter(busiest).values()) <= 40
+
+
+@pytest.mark.parametrize("chunk_rows", [lots.CHUNK_ROWS, 1])
+def test_carried_lots_come_first_and_cost_pro_rata(spark, monkeypatch, chunk_rows):
+    monkeypatch.setattr(lots.fifo_positions, "__defaults__", (chunk_rows,))
     d = dt.date
     lot_rows = spark.createDataFrame(
         [(7, "I", "X", d(2019, 5, 1), D("3.0000"), D("10.00")), (8, "I", "X", d(2025, 1, 2), D("1.5000"), D("9.00"))],

@@ -31,8 +31,7 @@ from tradeloom.session import cut_lineage
 KEYS = ["investor_id", "isin"]
 
 
-# Rows sharing a chunk: events with equal order columns up to the last one,
-# whose last order value falls in one block of this many values.
+# Consecutive events of a key that are summed in one piece; a chunk holds at most about twice as many.
 CHUNK_ROWS = 1 << 16
 
 
@@ -40,12 +39,29 @@ def _running(keys: Sequence[str], order: Sequence[Column | str]):
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _chunk(order: Sequence[str], chunk_rows: int) -> Column:
-    *head, last = order
-    return F.struct(*[F.col(c) for c in head], F.expr(f"{last} div {chunk_rows}").alias("_block"))
+def with_chunks(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Adds ``_chunk``, which cuts each key's ordered events into pieces of similar size.
+
+    ``order`` is a date, further whole numbers from 0 up, and an id. Events
+    are counted per key and date, so what is summed up over a whole key has
+    one row per date, however active the key. A date with more than
+    ``chunk_rows`` events is cut further, by ranges of its ids.
+    """
+    date, *middle, last = order
+    dates = events.groupBy(*keys, date).agg(F.count("*").alias("_n"), F.min(last).alias("_low"), F.max(last).alias("_high"))
+    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy(date))
+    crowded = F.col("_n") > chunk_rows
+    steps = dates.select(
+        *keys, date, F.floor((upto - F.col("_n")) / chunk_rows).alias("_step"), F.when(crowded, F.col("_low")).alias("_low"),
+        F.ceil((F.col("_high") - F.col("_low") + 1) / F.ceil(F.col("_n") / chunk_rows)).alias("_width"),
+    )
+    # The calmer dates of a step come before a crowded one, hence -1.
+    within = [F.when(F.col("_low").isNull(), -1).otherwise(F.col(c)).alias(c) for c in middle]
+    part = F.coalesce(F.expr(f"({last} - _low) div _width"), F.lit(-1)).alias("_part")
+    return events.join(steps, [*keys, date]).select(*events.columns, F.struct("_step", *within, part).alias("_chunk"))
 
 
-def _chunked_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int) -> DataFrame:
+def fifo_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Running quantities computed without sorting a whole key in one task.
 
     ``events`` has ``side`` (BUY or SELL) and ``qty`` (positive). Adds
@@ -53,17 +69,17 @@ def _chunked_positions(events: DataFrame, keys: Sequence[str], order: Sequence[s
     after the row), ``matched_total`` (E after the key's last event) and
     ``_chunk``. A sell matched ``matched_after - matched_before`` shares.
 
-    Running values are computed in two levels: within chunks of at most
-    ``chunk_rows`` consecutive events (a window per key and chunk), then over
-    the per-chunk totals (a window over the much smaller chunk table), whose
-    offsets are joined back. A key with a third of all events is spread over
-    its chunks instead of landing in one task.
+    Running values are computed in two levels: within chunks of consecutive
+    events (a window per key and chunk), then over the per-chunk totals (a
+    window over the much smaller chunk table), whose offsets are joined back.
+    A key with a third of all events is spread over its chunks instead of
+    landing in one task.
     """
     is_buy = F.col("side") == "BUY"
     zero = F.lit(0).cast(events.schema["qty"].dataType)
     buy_qty = F.when(is_buy, F.col("qty")).otherwise(zero)
     sell_qty = F.when(is_buy, zero).otherwise(F.col("qty"))
-    chunked = events.withColumn("_chunk", _chunk(order, chunk_rows))
+    chunked = with_chunks(events, keys, order, chunk_rows)
     local = _running([*keys, "_chunk"], order)
     local_order = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     rows = (
@@ -117,14 +133,20 @@ def _sweep(points: DataFrame, group: Sequence[str], end_col: str, carried: Seque
     return segments.withColumn("seg_end", end).where(F.col("seg_end") > F.col("pos"))
 
 
-def _chunked_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[str], sell_fields: Sequence[str]) -> DataFrame:
-    """(buy, sell) overlaps from chunked positions. The sweep runs first over
-    chunk ranges (the span of bought shares a chunk's buys cover and the span
-    of matched shares its sells take) to find which buy chunk meets which
-    sell chunk, then over the rows of each meeting pair of chunks. Meeting
-    pairs number at most the chunks of both sides, so every row takes part
-    in a bounded number of small groups.
+def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[str], sell_fields: Sequence[str]) -> DataFrame:
+    """Every (buy, sell) overlap with its quantity, from ``fifo_positions`` output.
+
+    Returns the key columns, a ``buy`` struct of ``buy_fields``, a ``sell``
+    struct of ``sell_fields`` and ``quantity``.
+
+    The sweep runs first over chunk ranges (the span of bought shares a
+    chunk's buys cover and the span of matched shares its sells take) to find
+    which buy chunk meets which sell chunk, then over the rows of each meeting
+    pair of chunks. Meeting pairs number at most the chunks of both sides, so
+    every row takes part in a bounded number of small groups.
     """
+    used = [*keys, "_chunk", "side", "qty", "bought", "matched_before", "matched_after", "matched_total", *buy_fields, *sell_fields]
+    positions = cut_lineage(positions.select(*dict.fromkeys(used)))
     is_buy = F.col("side") == "BUY"
     is_matched_sell = ~is_buy & (F.col("matched_after") > F.col("matched_before"))
     start = F.when(is_buy, F.col("bought") - F.col("qty")).otherwise(F.col("matched_before"))
@@ -165,81 +187,6 @@ def _chunked_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequen
     )
 
 
-# A key with more events than this is matched with the chunked plan.
-MAX_KEY_ROWS = 1_000_000
-
-
-def _largest_key(events: DataFrame, keys: Sequence[str]) -> int:
-    """Events of the busiest key (a partial aggregate: one row per key and task crosses the shuffle)."""
-    top = events.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return top or 0
-
-
-def fifo_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int = CHUNK_ROWS,
-                   max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
-    """Adds running quantities to buy/sell events.
-
-    ``events`` has ``side`` (BUY or SELL) and ``qty`` (positive). Adds
-    ``bought`` (B), ``matched_before`` and ``matched_after`` (E before and
-    after the row) and ``matched_total`` (E after the key's last event). A
-    sell matched ``matched_after - matched_before`` shares.
-
-    The size of the busiest key picks the plan, as a size check picks a
-    broadcast: when every key fits one task, one window per key; otherwise
-    the two-level chunked plan, which also carries ``_chunk`` for the
-    chunked pairing. Both give the same values.
-    """
-    if _largest_key(events, keys) > max_key_rows:
-        return cut_lineage(_chunked_positions(events, keys, order, chunk_rows))
-    return _single_positions(events, keys, order)
-
-
-def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[str], sell_fields: Sequence[str]) -> DataFrame:
-    """Every (buy, sell) overlap with its quantity, from ``fifo_positions`` output.
-
-    Returns the key columns, a ``buy`` struct of ``buy_fields``, a ``sell``
-    struct of ``sell_fields`` and ``quantity``.
-    """
-    if "_chunk" in positions.columns:
-        return _chunked_pairs(positions, keys, buy_fields, sell_fields)
-    return _single_pairs(positions, keys, buy_fields, sell_fields)
-
-
-def _single_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    run = _running(keys, order)
-    is_buy = F.col("side") == "BUY"
-    zero = F.lit(0).cast(events.schema["qty"].dataType)
-    with_sums = events.withColumn("bought", F.sum(F.when(is_buy, F.col("qty")).otherwise(zero)).over(run)).withColumn(
-        "sold", F.sum(F.when(is_buy, zero).otherwise(F.col("qty"))).over(run)
-    )
-    uncovered = F.greatest(zero, F.max(F.col("sold") - F.col("bought")).over(run))
-    with_matched = with_sums.withColumn("matched_after", F.col("sold") - uncovered)
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    whole = Window.partitionBy(*keys)
-    return with_matched.withColumn(
-        "matched_before", F.coalesce(F.lag("matched_after").over(ordered), zero)
-    ).withColumn("matched_total", F.max("matched_after").over(whole)).drop("sold")
-
-
-def _single_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[str], sell_fields: Sequence[str]) -> DataFrame:
-    is_buy = F.col("side") == "BUY"
-    is_matched_sell = ~is_buy & (F.col("matched_after") > F.col("matched_before"))
-    # Every event starts at most one interval, so one projection (no union)
-    # turns events into interval start points and keeps the key partitioning.
-    points = positions.where(is_buy | is_matched_sell).select(
-        *keys,
-        F.when(is_buy, F.col("bought") - F.col("qty")).otherwise(F.col("matched_before")).alias("pos"),
-        F.when(is_buy, F.lit(0)).otherwise(F.lit(1)).alias("point_kind"),
-        F.when(is_buy, F.struct(*[F.col(c) for c in buy_fields])).alias("buy"),
-        F.when(~is_buy, F.struct(*[F.col(c) for c in sell_fields])).alias("sell"),
-        "matched_total",
-    )
-    segments = _sweep(points, keys, "matched_total", ["buy", "sell"])
-    return segments.select(*keys, "buy", "sell", (F.col("seg_end") - F.col("pos")).alias("quantity")).where(
-        F.col("buy").isNotNull() & F.col("sell").isNotNull()
-    )
-
-
 def trade_events(accepted: DataFrame) -> DataFrame:
     """Accepted trades as FIFO events with whole-share quantities."""
     return accepted.select(
@@ -250,9 +197,9 @@ def trade_events(accepted: DataFrame) -> DataFrame:
 TRADE_ORDER = ["trade_date", "trade_id"]
 
 
-def fifo_matches(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
+def fifo_matches(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One row per (buy, sell) pair with matched quantity > 0."""
-    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows, max_key_rows)
+    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows)
     pairs = fifo_pairs(positions, KEYS, ["trade_id", "trade_date", "price"], ["trade_id", "trade_date", "price"])
     return pairs.select(
         F.col("buy.trade_id").alias("buy_trade_id"),
@@ -267,9 +214,9 @@ def fifo_matches(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS, max_key_rows
     )
 
 
-def fifo_open_lots(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
+def fifo_open_lots(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Buys still open after all sells, with remaining quantity and cost."""
-    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows, max_key_rows)
+    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows)
     remaining = F.least(F.col("qty"), F.greatest(F.col("bought") - F.col("matched_total"), F.lit(0)))
     return positions.where(F.col("side") == "BUY").select(
         F.col("trade_id").alias("buy_trade_id"), "investor_id", "isin",
@@ -279,9 +226,9 @@ def fifo_open_lots(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS, max_key_ro
     ).where(F.col("remaining_quantity") > 0)
 
 
-def unmatched_sells(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS, max_key_rows: int = MAX_KEY_ROWS) -> DataFrame:
+def unmatched_sells(accepted: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Sells with the quantity FIFO could not cover."""
-    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows, max_key_rows)
+    positions = fifo_positions(trade_events(accepted), KEYS, TRADE_ORDER, chunk_rows)
     matched = F.col("matched_after") - F.col("matched_before")
     return positions.where(F.col("side") == "SELL").select(
         F.col("trade_id").alias("sell_trade_id"), "investor_id", "isin",

@@ -2,7 +2,7 @@
 
 The folder holds ``trades``, ``investors``, ``opening_holdings``,
 ``tax_rules`` and ``price_bars``. Accepted trades come from the trade
-validation; jobs that use them more than once checkpoint them first.
+validation; jobs that use them more than once write them first.
 """
 
 from __future__ import annotations

@@ -28,12 +28,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tradeloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext`` checkpoints at the shared folder."""
-    spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd")
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder, cutting the plan's lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once into the shared folder and read it back.
+
+    This cuts the plan's lineage without depending on any executor. Unlike a
+    checkpoint, readers load only the columns they use and Spark knows the size.
+    """
+    path = new_run_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

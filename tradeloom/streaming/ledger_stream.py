@@ -92,8 +92,10 @@ def start_ledger_stream(requests: DataFrame, accounts: DataFrame, out_dir: str,
     """Start the ledger stream writing outcomes and alerts per micro-batch; returns the query."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/outcomes/batch_id={batch_id}")
-        fraud_alerts(batch).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}")
+        # Alerts come from the written outcomes, so the requests are folded once.
+        outcomes = f"{out_dir}/outcomes/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(outcomes)
+        fraud_alerts(batch.sparkSession.read.schema(batch.schema).parquet(outcomes)).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch_id={batch_id}")
 
     writer = ledger_outcomes_stream(requests, accounts).writeStream.foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint

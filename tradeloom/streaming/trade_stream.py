@@ -85,12 +85,15 @@ def start_trade_file_stream(lines: DataFrame, out_dir: str, checkpoint: str, lay
         if path_exists(spark, taken_path):
             taken = spark.read.parquet(taken_path).where(F.col("batch_id") < batch_id).select("file_name", "line_no")
             fresh = fresh.join(taken, ["file_name", "line_no"], "left_anti")
+        # The other outputs come from the archived lines, so the batch is worked out once.
+        archive = f"{out_dir}/archive/batch_id={batch_id}"
+        fresh.write.mode("overwrite").parquet(archive)
+        fresh = spark.read.schema(fresh.schema).parquet(archive)
         trades, quarantine = broker_files.ingest(fresh, layouts)
         trades.write.mode("overwrite").parquet(f"{out_dir}/trades/batch_id={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
         fresh.select("file_name", "line_no").write.mode("overwrite").parquet(f"{taken_path}/batch_id={batch_id}")
         fresh.select("file_name").distinct().write.mode("overwrite").parquet(f"{out_dir}/processed_files/batch_id={batch_id}")
-        fresh.write.mode("overwrite").parquet(f"{out_dir}/archive/batch_id={batch_id}")
 
     return (
         lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
