@@ -77,8 +77,11 @@ def with_known_investor(trades: DataFrame, investors: DataFrame) -> DataFrame:
     return joined.withColumn("known_investor", F.coalesce(F.col("_known"), F.lit(False))).drop("_known")
 
 
-def _typed_with_reasons(checked: DataFrame, as_of, duplicate: Column | None) -> DataFrame:
+def _typed_with_reasons(checked: DataFrame, as_of, duplicate: Column | None, no_settlement: Column | None = None) -> DataFrame:
     trade_text = F.col("trade_date")
+    settled = settlement_ok(F.col("settlement_date"), trade_text)
+    if no_settlement is not None:
+        settled = no_settlement | settled
     reasons = F.array(
         F.when(duplicate, F.lit(DUPLICATE_TRADE)) if duplicate is not None else F.lit(None).cast("string"),
         F.when(normalized_side("side").isNull(), F.lit(BAD_SIDE)),
@@ -86,7 +89,7 @@ def _typed_with_reasons(checked: DataFrame, as_of, duplicate: Column | None) ->
         F.when(~price_ok(F.col("price")), F.lit(BAD_PRICE)),
         F.when(~trade_date_ok(trade_text), F.lit(BAD_TRADE_DATE)),
         F.when(F.coalesce(~not_future(trade_text, as_of), F.lit(False)), F.lit(FUTURE_TRADE_DATE)),
-        F.when(~settlement_ok(F.col("settlement_date"), trade_text), F.lit(BAD_SETTLEMENT_DATE)),
+        F.when(~settled, F.lit(BAD_SETTLEMENT_DATE)),
         F.when(~is_valid_isin("isin"), F.lit(BAD_ISIN)),
         F.when(~pan_ok(F.col("pan")), F.lit(MISSING_PAN)),
         F.when(~F.col("known_investor"), F.lit(UNKNOWN_INVESTOR)),
@@ -106,15 +109,17 @@ def _check_schema(trades: DataFrame) -> None:
         raise ValueError(f"trades input lacks columns {missing}")
 
 
-def validate_trades(trades: DataFrame, investors: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def validate_trades(trades: DataFrame, investors: DataFrame, as_of=DEFAULT_AS_OF, no_settlement: Column | None = None) -> DataFrame:
     """Every trades row with ``accepted``, sorted ``reasons`` and typed fields.
 
     Typed fields: ``trade_day`` and ``settlement_day`` (dates) and
     ``side_code`` (BUY or SELL); they are NULL where the text does not parse.
+    ``no_settlement`` marks rows of feeds that carry no settlement date; that
+    rule does not apply to them.
     """
     _check_schema(trades)
     checked = with_known_investor(with_first_arrival(trades.select(*TRADE_COLUMNS)), investors)
-    return _typed_with_reasons(checked, as_of, ~F.col("first_arrival"))
+    return _typed_with_reasons(checked, as_of, ~F.col("first_arrival"), no_settlement)
 
 
 def validate_row_rules(trades: DataFrame, investors: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
