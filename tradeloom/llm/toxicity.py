@@ -16,7 +16,6 @@ from tradeloom.llm.storage import saved
 from tradeloom.sources.tables import read_table
 
 EXAMPLES_PER_CLASS = 4000
-MOST_TERMS = 4000
 LEAST_CHI_SQUARE = 15.0
 STEM_LETTERS = 4
 NEIGHBOURS = 15
@@ -42,7 +41,7 @@ def telling_terms(examples: DataFrame) -> list[str]:
     gap = F.col("hits") - expected
     chi_square = gap * gap / expected / (1 - bad / n) / (1 - F.least(F.col("df") / n, F.lit(0.999)))
     strong = terms.filter((F.col("df") >= 3) & (F.col("hits") > 1.5 * expected)).withColumn("chi_square", chi_square).filter(F.col("chi_square") >= LEAST_CHI_SQUARE)
-    return [r[0] for r in strong.orderBy(F.desc("chi_square"), "term").limit(MOST_TERMS).select("term").collect()]
+    return [r[0] for r in strong.orderBy(F.desc("chi_square"), "term").select("term").collect()]
 
 
 class TermFinder:
