@@ -19,8 +19,13 @@ from tradeloom.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and set ``lang`` where it is missing."""
+    """Drop documents without a recognisable language, and set ``lang`` where it is missing.
+
+    When no document has a language to learn from, only those without a letter go.
+    """
     model = fit_languages(docs)
+    if not model["families"]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", predict_language(F.col("text"), model)["lang_pred"])
     kept = found.filter(F.col("_found") != UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)

@@ -5,6 +5,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tradeloom.llm import language, licenses, toxicity
 from tradeloom.sources.tables import read_table
 
@@ -71,3 +72,9 @@ def test_toxic_examples_are_found_and_odd_tables_accepted(spark, odd_documents,
     assert all(r["s"] < 0.5 for r in odd_documents.select(score.alias("s")).collect())
     nothing = toxicity.fit_toxicity(no_documents, labels.limit(0))
     assert [r["s"]["score"] for r in odd_documents.select(toxicity.score_toxicity(F.col("text"), nothing).alias("s")).collect()] == [0.0] * 10
+
+
+def test_documents_stay_when_no_language_is_given(spark, odd_documents):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5, 6, 7, 9]
