@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradeloom.llm import line_dedup, near_dedup, topk, vector_dedup
+from tradeloom.llm import line_dedup, linking, near_dedup, topk, vector_dedup
 
 
 def groups_of(ids, links):
@@ -43,6 +43,14 @@ def test_vector_groups_equal_brute_force(spark):
     assert got == {k: (sum(k in pair for pair in links), root[k]) for k in root}
 
 
+def test_batches_stay_small_when_most_rows_share_a_key(spark):
+    rows = spark.range(6000).select("id", F.when(F.col("id") < 5000, 0).otherwise(F.col("id") % 300).alias("key"))
+    cells = linking.comparison_cells(rows, ["key"], "id", 50)
+    sizes = [r["count"] for r in linking.cell_batches(cells, rows, ["key"], 50, 2000).groupBy("batch").count().collect()]
+    assert sum(sizes) == cells.count() > 500_000
+    assert max(sizes) < 2 * 2000
+
+
 @pytest.fixture(scope="module")
 def varied_documents(spark):
     """Random documents, made up for this test, with copies in which a few words differ."""

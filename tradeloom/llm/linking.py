@@ -28,6 +28,17 @@ def comparison_cells(rows: DataFrame, keys: list[str], id_col: str, block_rows:
     return met.withColumn("cell", F.xxhash64(*keys, low, high)).withColumn("side", side).drop("blocks", "block", "other", "key_rows")
 
 
+def cell_batches(cells: DataFrame, rows: DataFrame, keys: list[str], block_rows: int, batch_rows: int) -> DataFrame:
+    """Add ``batch`` to the ``comparison_cells`` of ``rows``: whole cells, about ``batch_rows`` rows together.
+
+    Rows of a large key are in one cell for each of its blocks, so the number
+    of batches follows the rows of all cells, not those of the input.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("key_rows")).filter("key_rows > 1")
+    in_cells = sizes.agg(F.sum(F.col("key_rows") * F.ceil(F.col("key_rows") / block_rows))).first()[0] or 0
+    return cells.withColumn("batch", F.pmod("cell", F.lit(max(1, -(-in_cells // batch_rows)))))
+
+
 def pairs_in_cells(cell: np.ndarray, side: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all pairs to compare, in batches, for rows sorted by cell."""
     at = np.arange(len(cell))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeloom.llm.linking import comparison_cells, components, pairs_in_cells
+from tradeloom.llm.linking import cell_batches, comparison_cells, components, pairs_in_cells
 from tradeloom.llm.shingles import mixed, shingle_sets
 from tradeloom.llm.storage import saved
 from tradeloom.sources.tables import read_table
@@ -144,11 +144,10 @@ def document_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     split = shared.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("region")
     members = saved(shared.join(split, "region"), "open-regions")
     cells = comparison_cells(members, ["region"], "id", BLOCK_ROWS).join(classes.select("id", "hashes"), "id")
-    tasks = max(1, -(-classes.count() // BATCH_ROWS))
     share = percent / 100
     # Four standard deviations below what signatures of just similar documents agree in.
     least_alike = share - 4 * (share * (1 - share) / HASHES) ** 0.5
-    more = cells.withColumn("batch", F.pmod("cell", F.lit(tasks))).select("batch", "cell", "side", "id", "component", "hashes")
+    more = cell_batches(cells, members, ["region"], BLOCK_ROWS, BATCH_ROWS).select("batch", "cell", "side", "id", "component", "hashes")
     more = more.groupBy("batch").applyInPandas(_across_groups(least_alike), "a long, b long").distinct()
     groups = components(links.unionAll(confirmed(more, docs, words, percent)), "a", "b")
 

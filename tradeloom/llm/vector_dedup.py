@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm.linking import comparison_cells, components, is_finite_vector, local_roots, pairs_in_cells
+from tradeloom.llm.linking import cell_batches, comparison_cells, components, is_finite_vector, local_roots, pairs_in_cells
 from tradeloom.llm.storage import saved
 from tradeloom.sources.tables import read_table
 
@@ -131,8 +131,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     coded = saved(classes.withColumn("codes", codes_of(F.col("unit"))), "vector-codes")
     buckets = coded.withColumn("width", F.size("unit")).select("label", "width", "id", "weight", "unit", "codes", F.explode("codes").alias("code"))
     cells = comparison_cells(buckets, ["label", "width", "code"], "id", BLOCK_ROWS)
-    tasks = max(1, -(-coded.count() * TABLES // BATCH_ROWS))
-    found = saved(cells.withColumn("batch", F.pmod("cell", F.lit(tasks))).select("batch", "cell", "side", "code", "id", "weight", "unit", "codes")
+    batches = cell_batches(cells, buckets, ["label", "width", "code"], BLOCK_ROWS, BATCH_ROWS)
+    found = saved(batches.select("batch", "cell", "side", "code", "id", "weight", "unit", "codes")
                   .groupBy("batch").applyInPandas(_links_in_cells(threshold), "id long, links long, root long"), "vector-links")
     groups = components(found.select("id", "root"), "id", "root")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
