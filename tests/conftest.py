@@ -38,9 +38,3 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
     return f"{data_root}/sf0.01"
-
-
-def rows(df, columns=None):
-    """Rows of a DataFrame as a sorted list of tuples, for order-free comparison."""
-    cols = columns or df.columns
-    return sorted((tuple(r[c] for c in cols) for r in df.select(*cols).collect()), key=repr)
