@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeloom.llm.linking import cell_batches, comparison_cells, components, pairs_in_cells
+from tradeloom.llm.linking import cell_batches, comparison_cells, components, local_roots, pairs_in_cells
 from tradeloom.llm.shingles import mixed, shingle_sets
 from tradeloom.llm.storage import saved
 from tradeloom.sources.tables import read_table
@@ -22,6 +22,7 @@ NEIGHBOURS = 3
 FIRST_CHECKED = 4
 BLOCK_ROWS = 512
 BATCH_ROWS = 20_000
+BATCH_BYTES = 32_000_000
 
 
 def signature(text: Column, words: int) -> Column:
@@ -73,21 +74,66 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
 
-def _across_groups(least_alike: float):
-    def pairs(frame: pd.DataFrame) -> pd.DataFrame:
-        """Pairs in each cell that are not yet in one group and whose signatures make the wanted similarity possible."""
+def _alike_pairs(frame: pd.DataFrame, least_alike: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of pairs in each cell, rows sorted by cell, that may be similar and are not yet in one group.
+
+    Documents that meet in several orders are paired in the first of them alone.
+    """
+    group, order, hashes = frame["component"].to_numpy(), frame["order"].to_numpy(), np.stack(frame["hashes"].to_numpy())
+    found = [(np.zeros(0, np.int64),) * 2]
+    for a, b in pairs_in_cells(frame["cell"].to_numpy(), frame["side"].to_numpy()):
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+        same = hashes[a] == hashes[b]
+        meet = same.reshape(-1, ORDERS, LEAST_DEPTH).all(2).argmax(1) == order[a]
+        alike = meet & (same.mean(1) >= least_alike)
+        found.append((a[alike], b[alike]))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _undecided(least_alike: float):
+    def rows(frame: pd.DataFrame) -> pd.DataFrame:
+        """The rows of each cell whose full sets have to be compared with those of another one."""
         frame = frame.sort_values(["cell", "side"], kind="stable")
-        ids, group, hashes = frame["id"].to_numpy(), frame["component"].to_numpy(), np.stack(frame["hashes"].to_numpy())
-        found = []
-        for a, b in pairs_in_cells(frame["cell"].to_numpy(), frame["side"].to_numpy()):
-            apart = group[a] != group[b]
-            a, b = a[apart], b[apart]
-            alike = (hashes[a] == hashes[b]).mean(1) >= least_alike
-            found.append((ids[a[alike]], ids[b[alike]]))
-        a, b = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
-        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+        return frame.iloc[np.unique(np.concatenate(_alike_pairs(frame, least_alike)))][["cell", "side", "order", "id", "component", "hashes"]]
+
+    return rows
+
+
+def _joined_groups(least_alike: float, percent: int):
+    def joined(frame: pd.DataFrame) -> pd.DataFrame:
+        """The groups that similar documents of a cell join, each with the least of those it is joined to."""
+        frame = frame.sort_values(["cell", "side"], kind="stable")
+        sets, group = [np.frombuffer(x, np.uint64) for x in frame["shingles"]], frame["component"].to_numpy()
+        a, b = _alike_pairs(frame, least_alike)
+        by_first = np.argsort(a, kind="stable")
+        a, b = a[by_first], b[by_first]
+        similar = np.zeros(len(a), bool)
+        sizes = np.array([len(x) for x in sets])
+        starts = np.flatnonzero(np.diff(a, prepend=-1))
+        for low, high in zip(starts, [*starts[1:], len(a)], strict=True):
+            one, ends = sets[a[low]], np.cumsum(sizes[b[low:high]])
+            others = np.concatenate([sets[k] for k in b[low:high]])
+            shared = one[np.minimum(np.searchsorted(one, others), len(one) - 1)] == others
+            common = np.diff(np.concatenate(([0], np.cumsum(shared)))[ends], prepend=0)
+            similar[low:high] = 100 * common >= percent * (len(one) + sizes[b[low:high]] - common)
+        groups, place = np.unique(group, return_inverse=True)
+        root = local_roots(len(groups), place[a[similar]], place[b[similar]], groups)
+        moved = np.flatnonzero(root != np.arange(len(groups)))
+        return pd.DataFrame({"a": groups[moved], "b": groups[root[moved]]})
+
+    return joined
+
+
+def shingles_of(text: Column, words: int) -> Column:
+    """A text's distinct shingles as sorted 64-bit hashes, packed into bytes."""
+
+    @F.arrow_udf("binary")
+    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([s[x:y].tobytes() for s, ends in shingle_sets(texts, words) for x, y in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
 
-    return pairs
+    return packed(text)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -117,11 +163,14 @@ def document_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Returns doc_id, n_shingles and component_id, the smallest doc_id of the
     group. ``docs`` has an integer doc_id and a text; other columns play no
     part. Null and empty texts have no shingles and are groups of their own.
+    Repeated rows give repeated results; a doc_id stands for one text.
 
     Signatures are sorted in several orders. First each document is checked
     against its closest neighbours in them. Documents that share a region of
     an order and are still in different groups are then all compared, however
-    many there are, so dense regions lose no link.
+    many there are, so dense regions lose no link. That happens in cells of
+    bounded size, by signature and then by whole sets, and each cell reports
+    the groups that it joins, not pairs of documents.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = saved(docs.select("doc_id", signature(F.col("text"), words).alias("s")).select("doc_id", "s.*"), "signatures")
@@ -138,18 +187,24 @@ def document_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = components(links, "a", "b")
 
     placed = classes.select("id", "hashes").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    regions = F.array(*[F.xxhash64(F.lit(k), F.slice("hashes", k * LEAST_DEPTH + 1, LEAST_DEPTH)) for k in range(ORDERS)])
+    regions = F.array(*[F.struct(F.lit(k).alias("order"), F.xxhash64(F.lit(k), F.slice("hashes", k * LEAST_DEPTH + 1, LEAST_DEPTH)).alias("region")) for k in range(ORDERS)])
     # Signatures are large, so they are sent only to the few regions that still need them.
-    shared = placed.select("id", "component", F.explode(regions).alias("region"))
+    shared = placed.select("id", "component", F.explode(regions).alias("r")).select("id", "component", "r.*")
     split = shared.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("region")
     members = saved(shared.join(split, "region"), "open-regions")
     cells = comparison_cells(members, ["region"], "id", BLOCK_ROWS).join(classes.select("id", "hashes"), "id")
     share = percent / 100
     # Four standard deviations below what signatures of just similar documents agree in.
     least_alike = share - 4 * (share * (1 - share) / HASHES) ** 0.5
-    more = cell_batches(cells, members, ["region"], BLOCK_ROWS, BATCH_ROWS).select("batch", "cell", "side", "id", "component", "hashes")
-    more = more.groupBy("batch").applyInPandas(_across_groups(least_alike), "a long, b long").distinct()
-    groups = components(links.unionAll(confirmed(more, docs, words, percent)), "a", "b")
+    columns = "cell long, side int, order int, id long, component long, hashes array<int>"
+    undecided = saved(cell_batches(cells, members, ["region"], BLOCK_ROWS, BATCH_ROWS).select("batch", "cell", "side", "order", "id", "component", "hashes")
+                      .groupBy("batch").applyInPandas(_undecided(least_alike), columns), "undecided-rows")
+    # Whole sets are larger still, and go only where signatures leave the question open.
+    texts = docs.join(undecided.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
+    compared = saved(undecided.join(texts.select(F.col("doc_id").alias("id"), shingles_of(F.col("text"), words).alias("shingles")), "id"), "undecided-sets")
+    batches = -(-(compared.agg(F.sum(F.length("shingles"))).first()[0] or 0) // BATCH_BYTES)
+    joined = compared.withColumn("batch", F.pmod("cell", F.lit(max(1, batches)))).groupBy("batch").applyInPandas(_joined_groups(least_alike, percent), "a long, b long")
+    groups = components(links.unionAll(joined), "a", "b")
 
     of_class = classes.select(*same_set, "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
     return signed.select("doc_id", *same_set).join(of_class, same_set, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
