@@ -81,15 +81,15 @@ def _segments(turn: Column, template: Template) -> Column:
 
 
 def format_conversations(turns: DataFrame, template: Template = INSTRUCTIONS) -> DataFrame:
-    """One row per conversation: conv_id, n_turns, n_misplaced, segments and the formatted text.
+    """One row per conversation: conv_id, n_turns, n_misplaced and segments, which together are its formatted text.
 
     ``turns`` has conv_id, turn, role and text; other columns play no part.
     Turns are put in order of ``turn``, null first and ties by role and text;
     repeated rows are repeated turns. A null text or role counts as empty.
     ``n_misplaced`` counts turns that the template does not allow after the
     one before; they are written all the same. ``segments`` holds pieces of
-    the formatted text with their loss flags, three for each turn. Rows
-    without a conv_id are left out.
+    the text with their loss flags, three for each turn. Rows without a
+    conv_id are left out.
     """
     empty = F.lit("")
     rows = turns.filter(F.col("conv_id").isNotNull()).select(
@@ -107,8 +107,7 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCTIONS) ->
     total = F.aggregate("b", F.lit(0), lambda s, b: s + b["misplaced"]) + F.size(F.filter(between, lambda step: ~F.map_contains_key(allowed, step)))
     return whole.select(
         "conv_id", F.aggregate("b", F.lit(0), lambda s, b: s + b["n"]).cast("long").alias("n_turns"), total.cast("long").alias("n_misplaced"),
-        F.flatten(F.transform("b", lambda b: b["segments"])).alias("segments"),
-    ).withColumn("formatted", F.array_join(F.transform("segments", lambda s: s["text"]), ""))
+        F.flatten(F.transform("b", lambda b: b["segments"])).alias("segments"))
 
 
 def turns_of(formatted: Column, template: Template = INSTRUCTIONS) -> Column:
@@ -135,8 +134,9 @@ def turns_of(formatted: Column, template: Template = INSTRUCTIONS) -> Column:
 def read_back(formatted: DataFrame, template: Template = INSTRUCTIONS) -> DataFrame:
     """What formatted conversations say: their turns, and all text that counts for the loss."""
     learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescaped(s["text"], template))
-    return formatted.select("conv_id", turns_of(F.col("formatted"), template).alias("turns"), F.array_join(learned, "").alias("learned"),
-                            F.length("formatted").cast("long").alias("formatted_chars"))
+    whole = formatted.withColumn("formatted", F.array_join(F.transform("segments", lambda s: s["text"]), ""))
+    return whole.select("conv_id", turns_of(F.col("formatted"), template).alias("turns"), F.array_join(learned, "").alias("learned"),
+                        F.length("formatted").cast("long").alias("formatted_chars"))
 
 
 def conversation_digests(formatted: DataFrame, template: Template = INSTRUCTIONS) -> DataFrame:
