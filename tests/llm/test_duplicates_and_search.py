@@ -91,8 +91,8 @@ def test_removed_lines_equal_brute_force(varied_documents, no_documents, monkeyp
             if words:
                 earlier.append(words)
         expected[r["doc_id"]] = None if r["text"] is None else "\n".join(kept)
-    cleaned = line_dedup.remove_repeated_lines(varied_documents)
+    cleaned = line_dedup.remove_repeated_lines(varied_documents.withColumnRenamed("component_id", "removed_lines"))
     assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == expected
-    assert cleaned.columns == ["doc_id", "text", "component_id", "n_lines", "n_removed"]
+    assert cleaned.columns == ["doc_id", "text", "removed_lines", "n_lines", "n_removed"]
     assert cleaned.filter(F.col("n_removed") > 0).count() > 10
     assert line_dedup.remove_repeated_lines(no_documents).count() == 0
