@@ -45,8 +45,11 @@ def with_chunks(events: DataFrame, keys: Sequence[str], order: Sequence[str], ch
     ``order`` is a date, further whole numbers from 0 up, and an id. Events
     are counted per key and date, so what is summed up over a whole key has
     one row per date, however active the key. A date with more than
-    ``chunk_rows`` events is cut further, by ranges of its ids.
+    ``chunk_rows`` events is cut further, by ranges of its ids. When no key
+    has more events than fit one chunk, there is nothing to cut or to join.
     """
+    if events.groupBy(*keys).count().where(F.col("count") > chunk_rows).isEmpty():
+        return events.withColumn("_chunk", F.lit(0))
     date, *middle, last = order
     dates = events.groupBy(*keys, date).agg(F.count("*").alias("_n"), F.min(last).alias("_low"), F.max(last).alias("_high"))
     upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy(date))
@@ -137,7 +140,8 @@ def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[s
     """Every (buy, sell) overlap with its quantity, from ``fifo_positions`` output.
 
     Returns the key columns, a ``buy`` struct of ``buy_fields``, a ``sell``
-    struct of ``sell_fields`` and ``quantity``.
+    struct of ``sell_fields``, ``quantity`` and ``upto``, where the overlap
+    ends on the axis of bought shares.
 
     The sweep runs first over chunk ranges (the span of bought shares a
     chunk's buys cover and the span of matched shares its sells take) to find
@@ -182,7 +186,7 @@ def fifo_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[s
         F.when(~is_buy, F.struct(*[F.col(c) for c in sell_fields])).alias("sell"),
     )
     segments = _sweep(points, group, "hi", ["buy", "sell"])
-    return segments.select(*keys, "buy", "sell", (F.col("seg_end") - F.col("pos")).alias("quantity")).where(
+    return segments.select(*keys, "buy", "sell", (F.col("seg_end") - F.col("pos")).alias("quantity"), F.col("seg_end").alias("upto")).where(
         F.col("buy").isNotNull() & F.col("sell").isNotNull()
     )
 
