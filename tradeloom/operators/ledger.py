@@ -3,9 +3,10 @@
 Requests arrive as text in arrival order (``seq``). The replay parses them
 natively, joins the account master, shuffles once by account_no, sorts each
 partition by (account_no, seq) and folds it with ``ledger_fold`` in the
-Python workers over Arrow batches. Everything downstream (postings,
-balances, history, audit events, reports) is native DataFrame work over the
-replay's outcomes.
+Python workers over Arrow batches. Requests of very active accounts are cut
+into blocks, and only blocks in which a debit can be refused are folded.
+Everything downstream (postings, balances, history, audit events, reports) is
+native DataFrame work over the replay's outcomes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import types as T
 
 from tradeloom.functions.parsing import MONEY, WIDE_MONEY, is_plain_decimal, parse_digits, parse_money, trimmed
 from tradeloom.operators import ledger_fold as fold
+from tradeloom.session import cut_lineage
 
 MONEY_KINDS = ["DEPOSIT", "WITHDRAW", "PAYMENT"]
 DEBIT_KINDS = ["WITHDRAW", "PAYMENT"]
@@ -25,6 +27,9 @@ CASHBACK = 100
 # Width, in seq values, of the buckets that number postings without gaps.
 ID_BUCKET_WIDTH = 1 << 20
 
+# Accounts with more requests than this are cut into blocks of at most so many.
+BLOCK_REQUESTS = 1 << 18
+
 OUTCOME_COLUMNS = ["seq", "account_no", "kind", "amount", "status", "balance_after"]
 
 
@@ -100,7 +105,68 @@ def fold_input(parsed_known: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def replay(accounts: DataFrame, requests: DataFrame) -> DataFrame:
+FOLDED = [("status", T.StringType()), ("balance_cents", T.LongType()), ("posting_no", T.LongType())]
+
+
+def fold_accounts(rows: DataFrame) -> DataFrame:
+    """Outcomes of checked requests, each account folded in one task."""
+    kept = [f for f in rows.schema.fields if f.name not in fold.FOLD_INPUTS or f.name == "account_no"]
+    schema = T.StructType(kept + [T.StructField(name, kind) for name, kind in FOLDED])
+    return rows.repartition("account_no").sortWithinPartitions("account_no", "seq").mapInArrow(fold.fold_partition, schema)
+
+
+def fold_blocks(rows: DataFrame, block_requests: int) -> DataFrame:
+    """The same outcomes for known accounts, spread over blocks of consecutive seq.
+
+    Refusals only ever raise later balances. A block therefore refuses nothing
+    if its lowest balance after a debit stays above zero with every earlier
+    debit paid out, which block totals tell. Only the other blocks are folded,
+    for the debits they refuse; all balances are then sums.
+    """
+    pending = F.col("check_code") == fold.PENDING
+    delta = F.when(pending, F.when(F.col("is_debit"), -F.col("amount_cents")).otherwise(F.col("amount_cents"))).otherwise(F.lit(0))
+    within = Window.partitionBy("account_no", "block").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("account_no").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(c: str) -> Column:
+        return F.coalesce(F.sum(c).over(earlier), F.lit(0))
+
+    rows = cut_lineage(rows.withColumn("block", F.expr(f"seq div {block_requests}")).withColumn("sum_cents", F.sum(delta).over(within)))
+    totals = rows.groupBy("account_no", "block").agg(
+        F.sum(delta).alias("total"), F.min(F.when(pending & F.col("is_debit"), F.col("sum_cents"))).alias("lowest"), F.first("opening_cents").alias("opening_cents"))
+    blocks = cut_lineage(totals.withColumn("before_cents", F.col("opening_cents") + before("total")).drop("opening_cents"))
+    doubtful = blocks.where(F.col("before_cents") + F.col("lowest") < 0).select("account_no", "block", "before_cents")
+    looked_at = rows.select("account_no", "seq", "block", "check_code", "is_debit", "amount_cents").join(doubtful, ["account_no", "block"])
+    refused = cut_lineage(looked_at.repartition("account_no").sortWithinPartitions("account_no", "seq").mapInArrow(
+        fold.refused_debits, "seq bigint, account_no bigint, block bigint, amount_cents bigint"))
+
+    marked = rows.join(refused.select("account_no", "block", "seq", F.lit(True).alias("refused")), ["account_no", "block", "seq"], "left")
+    posted = (pending & F.col("refused").isNull()).cast("bigint")
+    marked = marked.withColumn("back", F.sum(F.when(F.col("refused"), F.col("amount_cents")).otherwise(0)).over(within)).withColumn("nth", F.sum(posted).over(within))
+    valid = rows.groupBy("account_no", "block").agg(F.sum(pending.cast("bigint")).alias("valid"))
+    given_back = refused.groupBy("account_no", "block").agg(F.sum("amount_cents").alias("kept"), F.count("*").alias("n"))
+    offsets = blocks.join(valid, ["account_no", "block"]).join(given_back, ["account_no", "block"], "left").fillna(0, ["kept", "n"]).select(
+        "account_no", "block", (F.col("before_cents") + before("kept")).alias("start"), (before("valid") - before("n")).alias("earlier_postings"))
+    status = F.when(F.col("refused"), fold.STATUS_INSUFFICIENT)
+    for code, name in ((fold.PENDING, fold.STATUS_OK), (fold.BALANCE_OK, fold.STATUS_OK), (fold.REJECT_AMOUNT, fold.STATUS_AMOUNT)):
+        status = status.when(F.col("check_code") == code, name)
+    kept = [c for c in rows.columns if c not in (*fold.FOLD_INPUTS, "block", "sum_cents") or c == "account_no"]
+    return marked.join(offsets, ["account_no", "block"]).select(
+        *kept, status.otherwise(fold.STATUS_INPUT).alias("status"), (F.col("start") + F.col("sum_cents") + F.col("back")).alias("balance_cents"),
+        F.when(posted == 1, F.col("earlier_postings") + F.col("nth")).alias("posting_no"))
+
+
+def fold_requests(rows: DataFrame, block_requests: int = BLOCK_REQUESTS) -> DataFrame:
+    """Outcomes of checked requests: status, balance_cents after each and posting_no; other columns stay."""
+    busy = rows.where(F.col("check_code") != fold.NOT_FOUND).groupBy("account_no").count().where(F.col("count") > block_requests).select("account_no")
+    busy = cut_lineage(busy)
+    if busy.isEmpty():
+        return fold_accounts(rows)
+    calm = fold_accounts(rows.join(busy, "account_no", "left_anti"))
+    return calm.unionByName(fold_blocks(rows.join(busy, "account_no", "left_semi"), block_requests))
+
+
+def replay(accounts: DataFrame, requests: DataFrame, block_requests: int = BLOCK_REQUESTS) -> DataFrame:
     """Outcome of every request: status and the balance after it.
 
     Columns: seq, account_no, kind, amount, status, balance_after, and
@@ -109,18 +175,8 @@ def replay(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """
     parsed = parse_requests(requests)
     unparsable = parsed.where(F.col("account_no").isNull())
-    known = parsed.where(F.col("account_no").isNotNull()).repartition("account_no")
-    fold_input_rows = fold_input(known, accounts).sortWithinPartitions("account_no", "seq")
-    kept = [f for f in fold_input_rows.schema.fields if f.name not in fold.FOLD_INPUTS or f.name == "account_no"]
-    out_schema = T.StructType(
-        kept
-        + [
-            T.StructField("status", T.StringType()),
-            T.StructField("balance_cents", T.LongType()),
-            T.StructField("posting_no", T.LongType()),
-        ]
-    )
-    folded = fold_input_rows.mapInArrow(fold.fold_partition, out_schema).select(
+    known = parsed.where(F.col("account_no").isNotNull())
+    folded = fold_requests(fold_input(known, accounts), block_requests).select(
         "seq", "account_no", "kind", "amount", "status",
         from_cents(F.col("balance_cents")).alias("balance_after"),
         "date_text", "method", "requested_at", "name", "posting_no",
@@ -203,6 +259,69 @@ def transaction_history(posted: DataFrame) -> DataFrame:
     )
 
 
+def monthly_statements(accounts: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Opening balance, money in and out and closing balance of every account and month, idle ones included.
+
+    Months run from the first to the last with a posting of any account; a
+    posting belongs to the month it was requested in. Amounts are summed per
+    account and month first, so the calendar only meets those sums.
+    """
+    kinds = {"deposits": "DEPOSIT", "withdrawals": "WITHDRAW", "payments": "PAYMENT"}
+    posted = replayed.where((F.col("status") == fold.STATUS_OK) & F.col("kind").isin(*MONEY_KINDS))
+    monthly = cut_lineage(posted.groupBy("account_no", F.to_date(F.trunc("requested_at", "month")).alias("month")).agg(
+        *[F.sum(F.when(F.col("kind") == kind, F.col("amount")).otherwise(0)).cast(WIDE_MONEY).alias(c) for c, kind in kinds.items()],
+        F.count("*").alias("postings")))
+    span = monthly.agg(F.min("month").alias("first"), F.max("month").alias("last")).where(F.col("first").isNotNull())
+    months = F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
+    calendar = accounts.select("account_no", "opening_balance").join(F.broadcast(span)).select("account_no", "opening_balance", months)
+    rows = calendar.join(monthly, ["account_no", "month"], "left").fillna(0, [*kinds, "postings"])
+    change = F.col("deposits") - F.col("withdrawals") - F.col("payments")
+    upto = Window.partitionBy("account_no").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.col("opening_balance") + F.sum(change).over(upto)
+    return rows.withColumn("closing_balance", closing.cast(WIDE_MONEY)).select(
+        "account_no", "month", (F.col("closing_balance") - change).cast(WIDE_MONEY).alias("opening_balance"), *kinds, "postings", "closing_balance")
+
+
+DUPLICATE_ACCOUNT = "DUPLICATE_ACCOUNT"
+
+
+def counter_session(accounts: DataFrame, reserved: DataFrame, requests: DataFrame) -> DataFrame:
+    """A counter's requests in seq order, where accounts are created and then used: seq, action, account_no, amount, status, balance_after.
+
+    A number is created once, by the first request with a proper opening
+    balance, unless it has an account or is reserved. Until then, requests for
+    it find no customer. The overdraft guard is that of ``replay``.
+    """
+    taken = accounts.select("account_no", "opening_balance", F.lit(True).alias("known")).unionByName(
+        reserved.join(accounts, "account_no", "left_anti").select("account_no", F.lit(None).cast(MONEY).alias("opening_balance"), F.lit(False).alias("known")))
+    asked = requests.select("seq", "action", "account_no", parse_money("amount_text").alias("amount"), F.col("action").alias("kind"))
+    create = F.col("action") == "CREATE"
+    first = asked.where(create & F.col("amount").isNotNull()).join(taken, "account_no", "left_anti").groupBy("account_no").agg(
+        F.min(F.struct("seq", "amount")).alias("created"))
+    placed = asked.join(taken, "account_no", "left").join(first, "account_no", "left")
+    # Reserved numbers and those created later have no account yet.
+    exists = F.coalesce(F.col("known"), F.col("created.seq") <= F.col("seq"), F.lit(False))
+    opens = create & F.coalesce(F.col("created.seq") == F.col("seq"), F.lit(False))
+    placed = placed.withColumn("exists", exists).withColumn("opens", opens).withColumn("reserved", F.coalesce(~F.col("known"), F.lit(False)))
+    checked = placed.where("exists").withColumn("known", F.lit(True)).select(
+        "seq", "action", "account_no", "amount", "opens", F.when(F.col("opens"), fold.BALANCE_OK).otherwise(_check_code()).cast("int").alias("check_code"),
+        F.coalesce(F.col("action").isin(*DEBIT_KINDS), F.lit(False)).alias("is_debit"), cents(F.col("amount")).alias("amount_cents"),
+        cents(F.coalesce("opening_balance", "created.amount")).alias("opening_cents"))
+    status = F.when((F.col("action") == "CREATE") & ~F.col("opens"), DUPLICATE_ACCOUNT).otherwise(F.col("status"))
+    done = fold_requests(checked).select("seq", "action", "account_no", "amount", status.alias("status"), from_cents(F.col("balance_cents")).alias("balance_after"))
+    missing = F.when(F.col("account_no").isNull(), fold.STATUS_INPUT).when(create & F.col("reserved"), DUPLICATE_ACCOUNT).when(create, fold.STATUS_INPUT)
+    refused = placed.where("not exists").select(
+        "seq", "action", "account_no", "amount", missing.otherwise(fold.STATUS_NOT_FOUND).alias("status"), F.lit(None).cast(MONEY).alias("balance_after"))
+    return done.unionByName(refused)
+
+
+def session_accounts(accounts: DataFrame, session: DataFrame) -> DataFrame:
+    """All accounts after a counter session, those created in it included, with their closing balances."""
+    last = session.where(F.col("balance_after").isNotNull()).groupBy("account_no").agg(F.max_by("balance_after", "seq").alias("last"))
+    return accounts.select("account_no", "opening_balance").join(last, "account_no", "full").select(
+        "account_no", F.coalesce("last", "opening_balance").alias("closing_balance"))
+
+
 def inactive_accounts(accounts: DataFrame, posted: DataFrame) -> DataFrame:
     return accounts.join(posted.select("account_no"), "account_no", "left_anti").select(
         "account_no", "name", "opening_balance"

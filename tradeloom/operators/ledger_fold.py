@@ -166,3 +166,32 @@ def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             pa.array(posting_out, pa.int64(), mask=~has_posting),
         ]
         yield pa.RecordBatch.from_arrays(columns, names=keep + ["status", "balance_cents", "posting_no"])
+
+
+def refused_debits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The seq, account_no, block and amount_cents of debits refused in some blocks of accounts.
+
+    Rows come sorted by (account_no, seq) and hold every request of their
+    block. ``before_cents`` is the balance before the block if no debit had
+    ever been refused; what was refused since is carried along, so the blocks
+    in between are not needed.
+    """
+    account = block = None
+    refused = balance = 0
+    for batch in batches:
+        accounts, blocks, codes, debits, amounts, before = (
+            pc.fill_null(batch.column(c), False if c == "is_debit" else 0).to_numpy(zero_copy_only=False)
+            for c in ("account_no", "block", "check_code", "is_debit", "amount_cents", "before_cents"))
+        edges = np.flatnonzero((accounts[1:] != accounts[:-1]) | (blocks[1:] != blocks[:-1])) + 1
+        hit = np.zeros(batch.num_rows, bool)
+        for i, j in zip([0, *edges], [*edges, batch.num_rows]):
+            if i == j:
+                continue
+            if accounts[i] != account:
+                account, block, refused = accounts[i], None, 0
+            if blocks[i] != block:
+                block, balance = blocks[i], int(before[i]) + refused
+            statuses, _, _, balance = fold_run(balance, codes[i:j], debits[i:j], amounts[i:j])
+            hit[i:j] = statuses == _STATUS_CODE[STATUS_INSUFFICIENT]
+            refused += int(amounts[i:j][hit[i:j]].sum())
+        yield batch.select(["seq", "account_no", "block", "amount_cents"]).filter(pa.array(hit))

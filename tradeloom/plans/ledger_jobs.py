@@ -152,6 +152,26 @@ def open_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def account_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.monthly_statements(_accounts(spark, data_dir), replayed(spark, data_dir))
+
+
+def counter_session_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes of a counter session; the accounts with their closing balances are written beside them.
+
+    Requests for taken numbers and refused withdrawals go to a warnings table.
+    """
+    accounts, reserved, requests = (read_table(spark, data_dir, t) for t in ("bank_accounts", "reserved_accounts", "counter_requests"))
+    session = cut_lineage(ledger.counter_session(accounts, reserved, requests))
+    run = new_run_dir(spark, "counter")
+    ledger.session_accounts(accounts, session).write.mode("errorifexists").parquet(f"{run}/accounts")
+    warned = session.where(F.col("status").isin(ledger.DUPLICATE_ACCOUNT, ledger.fold.STATUS_INSUFFICIENT))
+    warned.write.mode("errorifexists").parquet(f"{run}/warnings")
+    for r in spark.read.parquet(f"{run}/warnings").groupBy("status").count().collect():
+        log.warning("%s counter requests ended in %s, listed in %s/warnings", r["count"], r["status"], run)
+    return session
+
+
 def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud scores of money requests; the held-out AUC is logged and written beside them."""
     from tradeloom.operators import models
