@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +71,29 @@ def idempotent_append(
     return attempts
 
 
+def deliver_csv(df: DataFrame, path: str, header: Mapping[str, str]) -> DataFrame:
+    """Write ``df`` as CSV files into a new folder, read them back and return what was read.
+
+    ``header`` gives each column its name in the files. Text arrives
+    unchanged: null and empty values stay different, and spaces, quotes, commas
+    and line breaks are kept. Raises if the folder exists, or if the rows read
+    are not the rows written.
+    """
+    named = df.select(*[F.col(c).alias(name) for c, name in header.items()])
+    as_written = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    named.write.options(**as_written, emptyValue='""').mode("errorifexists").csv(path)
+    # A null is a field of no characters and an empty text one of two quotes. The reader tells them apart only
+    # if nulls get a value of their own, so this one must not occur as a text.
+    reader = df.sparkSession.read.options(**as_written, nullValue="\u0001", multiLine=True, enforceSchema=False, mode="FAILFAST")
+    back = reader.schema(named.schema).csv(path)
+    # Every row counts once for the table and once against it for the files, repeated rows included.
+    both = named.withColumn("_n", F.lit(1)).unionByName(back.withColumn("_n", F.lit(-1)))
+    different = both.groupBy(*named.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    if not different.isEmpty():
+        raise RuntimeError(f"the CSV files in {path} do not hold the rows written, for example {different.first()}")
+    return back.select(*[F.col(name).alias(c) for c, name in header.items()])
+
+
 def write_key_value_text(df: DataFrame, path: str, key: str, values: Sequence[str], sort: bool = False) -> None:
     """Write ``key<TAB>v1<TAB>v2...`` part files and a success marker.
 
