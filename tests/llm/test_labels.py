@@ -67,7 +67,10 @@ def test_toxic_examples_are_found_and_odd_tables_accepted(spark, odd_documents,
     rows = [(k, f"some plain words number{k} here" + (" awfulword badterm" if k % 5 == 0 else ""), None, None, 0) for k in range(200)]
     docs = spark.createDataFrame(rows, odd_documents.schema)
     labels = spark.createDataFrame([(k, int(k % 5 == 0)) for k in range(0, 200, 2)] + [(3, None)], "doc_id long, toxic int")
-    score = toxicity.score_toxicity(F.col("text"), toxicity.fit_toxicity(docs, labels))["score"]
+    result = toxicity.score_toxicity(F.col("text"), toxicity.fit_toxicity(docs, labels))
+    evidence = {tuple(sorted(r[0])) for r in docs.filter("doc_id % 5 = 0").select(result["evidence"]).collect()}
+    assert all({"awfulword", "badterm"} & set(e) for e in evidence)
+    score = result["score"]
     assert all((r["s"] >= 0.5) == (r["doc_id"] % 5 == 0) for r in docs.select("doc_id", score.alias("s")).collect())
     assert all(r["s"] < 0.5 for r in odd_documents.select(score.alias("s")).collect())
     nothing = toxicity.fit_toxicity(no_documents, labels.limit(0))

@@ -160,11 +160,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_P
     known = [r for r in rows if r["found"]]
     none = [weight[r["toxic"]] * r["toxic"] for r in rows if not r["found"]], [weight[r["toxic"]] for r in rows if not r["found"]]
     return {"terms": terms, "idf": idf, "vectors": [r["found"] for r in known], "toxic": [r["toxic"] for r in known],
-            "weight": [weight[r["toxic"]] for r in known], "without": min(0.49, (sum(none[0]) + share_toxic) / (sum(none[1]) + 1))}
+            "weight": [weight[r["toxic"]] for r in known], "without": (sum(none[0]) + share_toxic) / (sum(none[1]) + 1)}
 
 
 def score_toxicity(text: Column, model: dict) -> Column:
-    """Struct of ``score`` (0 to 1) and ``evidence``, the known terms that the nearest examples share.
+    """Struct of ``score`` (0 to 1) and ``evidence``, up to five rare terms that it shares with its nearest examples.
 
     Each of the nearest examples votes with its cosine squared and the weight
     of its class. Texts without any known term, null and empty ones among
@@ -185,7 +185,8 @@ def score_toxicity(text: Column, model: dict) -> Column:
                     if len(places):
                         votes = cosines**2 * index.weight[places]
                         share = float((votes * index.toxic[places]).sum() / votes.sum())
-                        seen[key] = share, [names[t] for t in sorted(key, key=lambda t: -index.idf[t])[:5]]
+                        shared = set().union(*(model["vectors"][p] for p in places)).intersection(key)
+                        seen[key] = share, [names[t] for t in sorted(shared, key=lambda t: -index.idf[t])[:5]]
                     else:
                         seen[key] = seen[()]
                 found.append(seen[key])
