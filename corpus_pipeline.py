@@ -26,21 +26,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = fit_languages(docs)
     if not model["families"]:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", predict_language(F.col("text"), model)["lang_pred"])
-    kept = found.filter(F.col("_found") != UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "_found")).select(docs.columns)
+    # The document travels as one column, so that whatever else it holds cannot clash with the prediction.
+    found = docs.select(F.struct("*").alias("doc"), predict_language(F.col("text"), model)["lang_pred"].alias("found")).filter(F.col("found") != UNDETERMINED)
+    return found.withColumn("doc", F.col("doc").withField("lang", F.coalesce("doc.lang", "found"))).select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return docs.withColumn("_score", score_toxicity(F.col("text"), model)["score"]).filter(F.col("_score") < 0.5).select(docs.columns)
+    return docs.filter(score_toxicity(F.col("text"), model)["score"] < 0.5)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier one; documents with nothing else go."""
-    cleaned = remove_repeated_lines(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text", "n_chars")]).alias("other")
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", others))
+    kept = cleaned.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return kept.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "other.*").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
