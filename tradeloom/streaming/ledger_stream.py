@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,42 +28,23 @@ STATE_SCHEMA = "balance_cents long, last_seq long"
 OUT_SCHEMA = "seq long, account_no long, kind string, amount decimal(18,2), status string, balance_cents long"
 
 
-def _none_or_int(value):
-    return None if pd.isna(value) else int(value)
-
-
 def apply_account(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one account's requests of a micro-batch onto its stored balance."""
+    """Fold one account's requests of a micro-batch onto its stored balance, as arrays."""
     balance, last_seq = state.get if state.exists else (None, None)
-    batch = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
-    statuses, balances = [], []
-    for seq, code, is_debit, amount, opening in zip(
-        batch["seq"], batch["check_code"], batch["is_debit"], batch["amount_cents"], batch["opening_cents"]
-    ):
-        if code == fold.NOT_FOUND:
-            statuses.append(fold.STATUS_NOT_FOUND)
-            balances.append(None)
-            continue
-        if balance is None:
-            balance = int(opening)
-        if last_seq is not None and seq <= last_seq:
-            statuses.append(STATUS_LATE)
-            balances.append(balance)
-            continue
-        status, balance, _ = fold.step(balance, int(code), bool(is_debit), _none_or_int(amount))
-        last_seq = int(seq)
-        statuses.append(status)
-        balances.append(balance)
-    if balance is not None:
-        state.update((balance, last_seq))
-    yield pd.DataFrame({
-        "seq": batch["seq"].astype("int64"),
-        "account_no": batch["account_no"].astype("int64"),
-        "kind": batch["kind"],
-        "amount": batch["amount"],
-        "status": statuses,
-        "balance_cents": pd.array(balances, dtype="Int64"),
-    })
+    batch = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable", ignore_index=True)
+    outcome = batch[["seq", "account_no", "kind", "amount"]].astype({"seq": "int64", "account_no": "int64"})
+    if batch["check_code"].iloc[0] == fold.NOT_FOUND:
+        yield outcome.assign(status=fold.STATUS_NOT_FOUND, balance_cents=pd.array([None] * len(batch), dtype="Int64"))
+        return
+    if balance is None:
+        balance = int(batch["opening_cents"].iloc[0])
+    # Rows that repeat a seq, or come after a later one was applied, are late; they change nothing.
+    late = batch["seq"].duplicated().to_numpy() | (False if last_seq is None else (batch["seq"] <= last_seq).to_numpy())
+    codes = np.where(late, fold.BALANCE_OK, batch["check_code"].to_numpy())
+    amounts = batch["amount_cents"].fillna(0).to_numpy(np.int64)
+    statuses, after, _, balance = fold.fold_run(balance, codes, batch["is_debit"].to_numpy(bool), amounts)
+    state.update((balance, max(int(batch["seq"].iloc[-1]), last_seq or 0)))
+    yield outcome.assign(status=np.where(late, STATUS_LATE, np.array(fold.STATUS_NAMES)[statuses]), balance_cents=pd.array(after, dtype="Int64"))
 
 
 def ledger_outcomes_stream(requests: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,33 +22,33 @@ from tradeloom.sources.sinks import path_exists
 VALIDATION_SCHEMA = "ingest_seq long, trade_id long, accepted boolean, reasons array<string>"
 
 
+# Trade ids are remembered in ranges of this width, so a call and a state entry serve many trades.
+IDS_PER_RANGE = 1024
+
+
 def first_arrivals(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Mark every arrival after a trade_id's first one as DUPLICATE_TRADE.
+    """Mark every arrival after a trade_id's first one as DUPLICATE_TRADE, for one range of trade ids.
 
-    The state is the first ingest_seq seen for the trade id, kept without
-    expiry so a re-sent trade is caught however late it comes.
+    The state holds, for each id of the range seen so far, the first
+    ingest_seq, as two packed arrays sorted by id. It has no expiry, so a
+    re-sent trade is caught however late it comes.
     """
-    batch = pd.concat(list(frames), ignore_index=True).sort_values("ingest_seq", kind="stable")
-    first = state.get[0] if state.exists else int(batch["ingest_seq"].iloc[0])
-    reasons = []
-    for seq, rs in zip(batch["ingest_seq"], batch["reasons"]):
-        codes = list(rs) if rs is not None else []
-        if seq > first:
-            codes = sorted(codes + [validation.DUPLICATE_TRADE])
-        reasons.append(codes)
-    state.update((first,))
-    yield pd.DataFrame({
-        "ingest_seq": batch["ingest_seq"].astype("int64"),
-        "trade_id": batch["trade_id"].astype("int64"),
-        "accepted": [len(r) == 0 for r in reasons],
-        "reasons": reasons,
-    })
+    batch = pd.concat(list(frames), ignore_index=True).sort_values("ingest_seq", kind="stable", ignore_index=True)
+    ids, firsts = (np.frombuffer(x, np.int64) for x in state.get) if state.exists else (np.zeros(0, np.int64),) * 2
+    arrived, seqs = batch["trade_id"].to_numpy(np.int64), batch["ingest_seq"].to_numpy(np.int64)
+    # Ids seen before come first, so the first place of each id tells its first arrival.
+    known, place = np.unique(np.concatenate((ids, arrived)), return_index=True)
+    first_seqs = np.concatenate((firsts, seqs))[place]
+    again = seqs > first_seqs[np.searchsorted(known, arrived)]
+    reasons = [sorted([*codes, validation.DUPLICATE_TRADE]) if twice else list(codes) for codes, twice in zip(batch["reasons"], again)]
+    state.update((known.tobytes(), first_seqs.tobytes()))
+    yield pd.DataFrame({"ingest_seq": seqs, "trade_id": arrived, "accepted": [not r for r in reasons], "reasons": reasons})
 
 
 def validation_stream(trades: DataFrame, investors: DataFrame, as_of=validation.DEFAULT_AS_OF) -> DataFrame:
     rows = validation.validate_row_rules(trades, investors, as_of).select("ingest_seq", "trade_id", "reasons")
-    return rows.groupBy("trade_id").applyInPandasWithState(
-        first_arrivals, VALIDATION_SCHEMA, "first_seq long", "append", GroupStateTimeout.NoTimeout
+    return rows.withColumn("id_range", F.floor(F.col("trade_id") / IDS_PER_RANGE)).groupBy("id_range").applyInPandasWithState(
+        first_arrivals, VALIDATION_SCHEMA, "ids binary, first_seqs binary", "append", GroupStateTimeout.NoTimeout
     )
 
 
