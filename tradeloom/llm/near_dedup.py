@@ -22,7 +22,7 @@ NEIGHBOURS = 3
 FIRST_CHECKED = 4
 BLOCK_ROWS = 512
 BATCH_ROWS = 20_000
-BATCH_BYTES = 32_000_000
+BATCH_BYTES = 8_000_000
 
 
 def signature(text: Column, words: int) -> Column:
@@ -125,15 +125,19 @@ def _joined_groups(least_alike: float, percent: int):
     return joined
 
 
-def shingles_of(text: Column, words: int) -> Column:
-    """A text's distinct shingles as sorted 64-bit hashes, packed into bytes."""
+def shingles_of(texts: DataFrame, words: int) -> DataFrame:
+    """For rows of (id, text): the id and the text's distinct shingles as sorted 64-bit hashes, packed into bytes."""
 
-    @F.arrow_udf("binary")
-    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([s[x:y].tobytes() for s, ends in shingle_sets(texts, words) for x, y in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            # Sets can be larger than their texts, so they leave in small batches.
+            for shingles, ends in shingle_sets(batch.column(1), words):
+                sets = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer((8 * ends).astype(np.int64)), pa.py_buffer(shingles)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(ends) - 1), sets.cast(pa.binary())], ["id", "shingles"])
+                at += len(ends) - 1
 
-    return packed(text)
+    return texts.mapInArrow(packed, "id long, shingles binary")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -201,7 +205,7 @@ def document_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                       .groupBy("batch").applyInPandas(_undecided(least_alike), columns), "undecided-rows")
     # Whole sets are larger still, and go only where signatures leave the question open.
     texts = docs.join(undecided.select(F.col("id").alias("doc_id")).distinct(), "doc_id")
-    compared = saved(undecided.join(texts.select(F.col("doc_id").alias("id"), shingles_of(F.col("text"), words).alias("shingles")), "id"), "undecided-sets")
+    compared = saved(undecided.join(shingles_of(texts.select("doc_id", "text"), words), "id"), "undecided-sets")
     batches = -(-(compared.agg(F.sum(F.length("shingles"))).first()[0] or 0) // BATCH_BYTES)
     joined = compared.withColumn("batch", F.pmod("cell", F.lit(max(1, batches)))).groupBy("batch").applyInPandas(_joined_groups(least_alike, percent), "a long, b long")
     groups = components(links.unionAll(joined), "a", "b")

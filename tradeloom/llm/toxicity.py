@@ -190,7 +190,7 @@ def score_toxicity(text: Column, model: dict) -> Column:
                     else:
                         seen[key] = seen[()]
                 found.append(seen[key])
-                if len(seen) > 100_000:
+                if len(seen) > 10_000:
                     seen = {(): seen[()]}
             yield pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.string()))], ["score", "evidence"])
 
