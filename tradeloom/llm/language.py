@@ -140,7 +140,8 @@ def predict_language(text: Column, model: dict) -> Column:
 
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     none = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return F.when(has_letter, predicted(F.lower(text))).otherwise(none)
+    # Spark copies a deterministic function into a filter on its result and would predict every text twice.
+    return F.when(has_letter, predicted.asNondeterministic()(F.lower(text))).otherwise(none)
 
 
 def held_out(doc_id: Column, parts: int, part: int) -> Column:

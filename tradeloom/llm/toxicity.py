@@ -69,6 +69,15 @@ class TermFinder:
             yield at, to - at, np.concatenate([r for r, _ in found] or [np.zeros(0, np.int64)]), np.concatenate([t for _, t in found] or [np.zeros(0, np.int64)])
 
 
+def found_terms(finder: TermFinder, texts: pa.Array, terms: int) -> pa.Array:
+    """The distinct known terms of each text, by number, ascending; there are ``terms`` of them in all."""
+    parts, width = [], max(terms, 1)
+    for _, n, row, term in finder.find(texts):
+        pairs = np.unique(row * width + term)
+        parts.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(pairs, np.arange(n + 1) * width), pa.int32()), pa.array(pairs % width, pa.int32())))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
 def term_ids(text: Column, terms: list[str]) -> Column:
     """The distinct known terms of each text, by number, ascending."""
 
@@ -76,12 +85,7 @@ def term_ids(text: Column, terms: list[str]) -> Column:
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = TermFinder(terms)
         for texts in batches:
-            parts = []
-            for _, n, row, term in finder.find(texts):
-                pairs = np.unique(row * len(terms) + term)
-                ends = np.searchsorted(pairs, np.arange(n + 1) * max(len(terms), 1))
-                parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs % max(len(terms), 1), pa.int32())))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            yield found_terms(finder, texts, len(terms))
 
     return found(F.lower(text))
 
@@ -173,12 +177,14 @@ def score_toxicity(text: Column, model: dict) -> Column:
 
     @F.arrow_udf("score double, evidence array<string>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Terms are found here too, as a function of its own would need a second worker process beside this one.
         names = model["terms"]
+        finder = TermFinder(names)
         index = ExampleIndex(model["vectors"], model["toxic"], model["weight"], model["idf"]) if names else None
         seen: dict[tuple, tuple] = {(): (model["without"], [])}
-        for lists in batches:
+        for texts in batches:
             found = []
-            for terms in lists.to_pylist():
+            for terms in found_terms(finder, texts, len(names)).to_pylist():
                 key = tuple(terms or ())
                 if key not in seen:
                     places, cosines = index.nearest(key)
@@ -194,7 +200,7 @@ def score_toxicity(text: Column, model: dict) -> Column:
                     seen = {(): seen[()]}
             yield pa.StructArray.from_arrays([pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.string()))], ["score", "evidence"])
 
-    return scored(term_ids(text, model["terms"]))
+    return scored(F.lower(text))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
