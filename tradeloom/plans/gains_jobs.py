@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators import lots, market, tax, validation
 from tradeloom.plans.trade_jobs import ACCEPTED_SQL, accepted
 from tradeloom.session import cut_lineage, new_run_dir
+from tradeloom.sources.bucketed import BucketedTable
 from tradeloom.sources.tables import read_table
 
 AS_OF = validation.DEFAULT_AS_OF
@@ -83,6 +84,8 @@ def carry_holdings_fifo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOLDINGS_COLUMNS = ["lot_source", "lot_id", "investor_id", "isin", "acquired", "quantity", "total_cost"]
+# Folders of the holdings table. More of them make a merge more selective, but its files smaller.
+HOLDINGS_BUCKETS = 32
 
 
 def holdings_table(opening: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def holdings_table(opening: DataFrame) -> DataFrame:
     return opening.select(
         F.lit("LOT").alias("lot_source"), "lot_id", "investor_id", "isin", "acquired",
         F.col("quantity").cast("decimal(18,4)").alias("quantity"), F.col("total_cost").cast("decimal(18,2)").alias("total_cost"),
-    )
+    ).where(F.col("quantity") > 0)
 
 
 def apply_run(target: DataFrame, opening: DataFrame, trades: DataFrame) -> DataFrame:
@@ -102,17 +105,27 @@ def apply_run(target: DataFrame, opening: DataFrame, trades: DataFrame) -> DataF
     return lots.merge_holdings(target.select(*HOLDINGS_COLUMNS), run_lots, touched)
 
 
+def merge_run(table: BucketedTable, opening: DataFrame, trades: DataFrame) -> list[int]:
+    """Merge one run into the stored holdings and return the buckets that changed.
+
+    Lots of investors without trades stay as they are, so only the buckets of
+    those who traded are read and matched, and only changed ones are written.
+    """
+    buckets = table.buckets_of(trades)
+    return table.replace(buckets, apply_run(table.read(buckets), opening.where(table.bucket().isin(buckets)), trades))
+
+
 def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the run into the holdings table twice; the second merge changes nothing."""
+    """Merge the run into the holdings table twice; the second merge must change nothing."""
     opening = read_table(spark, data_dir, "opening_holdings")
     trades = accepted_table(spark, data_dir)
-    run = new_run_dir(spark, "holdings")
-    current = holdings_table(opening)
-    for version in range(2):
-        path = f"{run}/holdings_v{version + 1}"
-        apply_run(current, opening, trades).write.mode("errorifexists").parquet(path)
-        current = spark.read.parquet(path)
-    return current
+    first = holdings_table(opening)
+    table = BucketedTable(spark, f"{new_run_dir(spark, 'holdings')}/holdings", first.schema, "investor_id", HOLDINGS_BUCKETS)
+    table.create(first)
+    merge_run(table, opening, trades)
+    if again := merge_run(table, opening, trades):
+        raise RuntimeError(f"merging the same run again changed buckets {again} of {table.path}")
+    return table.read()
 
 
 # FIFO and tax in DuckDB SQL. The matching is written as a join of buy and

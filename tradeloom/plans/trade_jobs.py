@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators import trade_stats, validation
@@ -32,14 +32,14 @@ def write_validated(validated: DataFrame, path: str) -> DataFrame:
     """Write every validated row once, partitioned by ``accepted``, and read it back.
 
     The accepted partition is the typed trade table later stages read; the
-    rejected partition is the quarantine with its reasons.
+    rejected partition is the quarantine with its reasons. Both are counted
+    for the log while they are written, without reading the table again.
     """
-    validated.write.mode("errorifexists").partitionBy("accepted").parquet(path)
-    spark = validated.sparkSession
-    table = spark.read.schema(validated.schema).parquet(path)
-    counts = {r["accepted"]: r["n"] for r in table.groupBy("accepted").agg(F.count(F.lit(1)).alias("n")).collect()}
-    log.info("trade validation: %d accepted, %d rejected", counts.get(True, 0), counts.get(False, 0))
-    return table
+    counts = Observation("trade validation")
+    counted = validated.observe(counts, F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
+    counted.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+    log.info("trade validation: %d accepted, %d rejected", counts.get["accepted"], counts.get["rejected"])
+    return validated.sparkSession.read.schema(validated.schema).parquet(path)
 
 
 def trade_validation(spark: SparkSession, data_dir: str) -> DataFrame:
