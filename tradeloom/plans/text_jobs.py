@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tradeloom.functions.parsing import WIDE_MONEY
 from tradeloom.operators import text
-from tradeloom.session import new_run_dir
+from tradeloom.session import cut_lineage, new_run_dir
 from tradeloom.sources import reviews as review_source
 from tradeloom.sources.sinks import append_table, write_key_value_text
 from tradeloom.sources.tables import read_table
@@ -52,6 +52,12 @@ def approx_top_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.top_words(text.review_word_count(_reviews(spark, data_dir)), 100)
 
 
+def top_review_words_by_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent review words from sketches that are stored per file and merged for the report."""
+    usable = review_source.usable_reviews(review_source.parse_reviews(_reviews(spark, data_dir)))
+    return text.top_words_of_sketches(cut_lineage(text.word_sketches(usable, "review_text", "file_name")), 100)
+
+
 # A user's own map, combine and reduce functions, as they would write them
 # for a map/reduce job: per-security trade count, quantity and value.
 
