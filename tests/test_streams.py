@@ -9,6 +9,7 @@ from tradeloom.plans import stream_jobs
 from tradeloom.session import shared_dir
 from tradeloom.sources import broker_files
 from tradeloom.sources.tables import read_table
+from tradeloom.streaming.state import STATE_STORE_KEY
 
 
 def arriving_files(spark, df, order_col, parts):
@@ -49,6 +50,30 @@ def test_stream_ledger_survives_restart(spark, small_dir):
     assert alerts == {r["seq"] for r in posted.where(F.abs("signed_amount") > 50000).collect()}
 
 
+def test_stream_ledger_folds_a_busy_account_in_pieces(spark):
+    """One account's shuffled requests, made up for this test, against a request-by-request model over two batches."""
+    accounts = spark.createDataFrame([(7, "A", "10.00"), (8, "B", "0.00")], "account_no long, name string, opening_balance string").withColumn(
+        "opening_balance", F.col("opening_balance").cast("decimal(18,2)"))
+    fields = "seq long, account_no_text string, kind string, amount_text string, date_text string, method string, requested_at timestamp"
+    n = 40_000
+    rows = [(s, "7", "WITHDRAW" if s % 3 else "DEPOSIT", None if s % 101 == 0 else str(s * 7919 % 500), None, None, None) for s in range(1, n + 1)]
+    # A repeated seq, an unknown account, and an amount that floating point could not hold.
+    rows += [rows[4], (n + 1, "9", "DEPOSIT", "5", None, None, None),
+             (n + 2, "8", "DEPOSIT", "90071992547409.93", None, None, None), (n + 3, "8", "DEPOSIT", None, None, None, None)]
+    requests = spark.createDataFrame(rows, fields)
+    base, paths = arriving_files(spark, requests.withColumn("part", (F.col("seq") > n // 2).cast("int")), "part", 2)
+    run = f"{base}/run"
+    shuffled = feed(spark, base, paths, requests.schema, 2)
+    setting = spark.conf.get(STATE_STORE_KEY, None)
+    stream_jobs.run_ledger_stream(spark, shuffled, accounts, run)
+    assert spark.conf.get(STATE_STORE_KEY, None) == setting
+    outcomes = stream_jobs.ledger_stream_outcomes(spark, run)
+    expected = {r["seq"]: (r["status"], r["balance_after"]) for r in ledger.outcomes(ledger.replay(accounts, requests.distinct())).collect()}
+    got = outcomes.where("status != 'LATE'").collect()
+    assert {r["seq"]: (r["status"], r["balance_after"]) for r in got} == expected and len(got) == len(expected)
+    assert [r["seq"] for r in outcomes.where("status = 'LATE'").collect()] == [5]
+
+
 def test_stream_validation_catches_duplicates_across_batches(spark, small_dir):
     trades = read_table(spark, small_dir, "trades")
     investors = read_table(spark, small_dir, "investors")

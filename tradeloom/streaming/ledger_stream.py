@@ -2,12 +2,13 @@
 
 Requests are parsed and checked natively and joined to the static account
 master; rows with a parsed account number are grouped by account and folded
-with ``applyInPandasWithState``. The state per account is
-``(balance_cents, last_seq)`` with no timeout, since balances never expire.
-A request whose seq is not above the account's last applied seq is LATE and
-not applied. Each micro-batch's outcomes (and fraud alerts) are written to a
-folder named by batch id with overwrite, so a batch replayed after a failure
-replaces its own output and nothing is appended twice.
+by ``AccountLedger`` with ``transformWithStateInPandas``. The state per
+account is ``(balance_cents, last_seq)``, kept in RocksDB and so outside the
+executors' heap, with no expiry, since balances never expire. A request whose
+seq is not above the account's last applied seq is LATE and not applied. Each
+micro-batch's outcomes (and fraud alerts) are written to a folder named by
+batch id with overwrite, so a batch replayed after a failure replaces its own
+output and nothing is appended twice.
 """
 
 from __future__ import annotations
@@ -18,43 +19,77 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tradeloom.operators import ledger
 from tradeloom.operators import ledger_fold as fold
+from tradeloom.streaming.state import start_with_rocksdb
 
 STATUS_LATE = "LATE"
 STATE_SCHEMA = "balance_cents long, last_seq long"
-OUT_SCHEMA = "seq long, account_no long, kind string, amount decimal(18,2), status string, balance_cents long"
-
-
-def apply_account(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one account's requests of a micro-batch onto its stored balance, as arrays."""
-    balance, last_seq = state.get if state.exists else (None, None)
-    batch = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable", ignore_index=True)
-    outcome = batch[["seq", "account_no", "kind", "amount"]].astype({"seq": "int64", "account_no": "int64"})
-    if batch["check_code"].iloc[0] == fold.NOT_FOUND:
-        yield outcome.assign(status=fold.STATUS_NOT_FOUND, balance_cents=pd.array([None] * len(batch), dtype="Int64"))
-        return
-    if balance is None:
-        balance = int(batch["opening_cents"].iloc[0])
-    # Rows that repeat a seq, or come after a later one was applied, are late; they change nothing.
-    late = batch["seq"].duplicated().to_numpy() | (False if last_seq is None else (batch["seq"] <= last_seq).to_numpy())
-    codes = np.where(late, fold.BALANCE_OK, batch["check_code"].to_numpy())
-    amounts = batch["amount_cents"].fillna(0).to_numpy(np.int64)
-    statuses, after, _, balance = fold.fold_run(balance, codes, batch["is_debit"].to_numpy(bool), amounts)
-    state.update((balance, max(int(batch["seq"].iloc[-1]), last_seq or 0)))
-    yield outcome.assign(status=np.where(late, STATUS_LATE, np.array(fold.STATUS_NAMES)[statuses]), balance_cents=pd.array(after, dtype="Int64"))
+OUT_SCHEMA = "seq long, account_no long, kind string, amount_cents long, has_amount boolean, status string, balance_cents long"
+# Requests folded and returned at a time.
+PIECE_REQUESTS = 16_384
+
+
+class AccountLedger(StatefulProcessor):
+    """Folds one account's requests of a micro-batch onto its stored balance.
+
+    Requests may arrive in any order, so those of a batch are gathered before
+    they are sorted, as plain numbers of some 20 bytes a request. Everything
+    larger (balances, statuses, rows to return) exists for one piece at a time.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.account = handle.getValueState("account", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        kinds: dict[str | None, int] = {}
+        parts, opening = [], None
+        for frame in rows:
+            if opening is None:
+                opening = frame["opening_cents"].iloc[0]
+            kind = [kinds.setdefault(k, len(kinds)) for k in frame["kind"]]
+            parts.append((frame["seq"].to_numpy(np.int64), frame["check_code"].to_numpy(np.int8), frame["is_debit"].to_numpy(bool),
+                          frame["amount_cents"].to_numpy(np.int64), frame["has_amount"].to_numpy(bool), np.array(kind, np.int32)))
+        columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
+        parts.clear()
+        order = np.argsort(columns[0], kind="stable")
+        seq, codes, debit, amount, has_amount, kind = (c[order] for c in columns)
+        names = np.array(list(kinds), object)
+
+        known = codes[0] != fold.NOT_FOUND
+        balance, last_seq = self.account.get() if self.account.exists() else (int(opening) if known else None, None)
+        for at in range(0, len(seq), PIECE_REQUESTS):
+            piece = slice(at, at + PIECE_REQUESTS)
+            outcome = pd.DataFrame({"seq": seq[piece], "account_no": key[0], "kind": names[kind[piece]], "amount_cents": amount[piece], "has_amount": has_amount[piece]})
+            if not known:
+                yield outcome.assign(status=fold.STATUS_NOT_FOUND, balance_cents=pd.array([None] * len(outcome), dtype="Int64"))
+                continue
+            # Rows that repeat a seq, or come after a later one was applied, are late; they change nothing.
+            before = np.iinfo(np.int64).min if last_seq is None else last_seq
+            late = seq[piece] <= np.maximum.accumulate(np.concatenate(([before], seq[piece][:-1])))
+            statuses, after, _, balance = fold.fold_run(balance, np.where(late, fold.BALANCE_OK, codes[piece]), debit[piece], amount[piece])
+            last_seq = max(int(seq[piece][-1]), before)
+            yield outcome.assign(status=np.where(late, STATUS_LATE, np.array(fold.STATUS_NAMES)[statuses]), balance_cents=pd.array(after, dtype="Int64"))
+        if known:
+            self.account.update((balance, last_seq))
+
+    def close(self) -> None:
+        pass
 
 
 def ledger_outcomes_stream(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Streaming outcomes: seq, account_no, kind, amount, status, balance_after."""
     parsed = ledger.parse_requests(requests)
     prepared = ledger.fold_input(parsed.where(F.col("account_no").isNotNull()), accounts)
-    folded = prepared.groupBy("account_no").applyInPandasWithState(
-        apply_account, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    ).select(
-        "seq", "account_no", "kind", "amount", "status", ledger.from_cents(F.col("balance_cents")).alias("balance_after")
+    # Amounts travel as whole cents without nulls: a column with nulls would reach the fold as floating point.
+    narrow = prepared.select(
+        "account_no", "seq", "kind", "check_code", "is_debit", F.coalesce("amount_cents", F.lit(0)).alias("amount_cents"),
+        F.col("amount_cents").isNotNull().alias("has_amount"), F.coalesce("opening_cents", F.lit(0)).alias("opening_cents"))
+    folded = narrow.groupBy("account_no").transformWithStateInPandas(AccountLedger(), OUT_SCHEMA, "Append", "None").select(
+        "seq", "account_no", "kind", F.when(F.col("has_amount"), ledger.from_cents(F.col("amount_cents"))).alias("amount"), "status",
+        ledger.from_cents(F.col("balance_cents")).alias("balance_after")
     )
     unparsable = parsed.where(F.col("account_no").isNull()).select(
         "seq", "account_no", "kind", "amount", F.lit(fold.STATUS_INPUT).alias("status"),
@@ -83,4 +118,4 @@ def start_ledger_stream(requests: DataFrame, accounts: DataFrame, out_dir: str,
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_rocksdb(requests.sparkSession, writer)
