@@ -9,7 +9,8 @@ from tradeloom.plans import stream_jobs
 from tradeloom.session import shared_dir
 from tradeloom.sources import broker_files
 from tradeloom.sources.tables import read_table
-from tradeloom.streaming.state import STATE_STORE_KEY
+from tradeloom.streaming import trade_stream
+from tradeloom.streaming.state import STATE_STORE_KEY, start_with_rocksdb
 
 
 def arriving_files(spark, df, order_col, parts):
@@ -109,6 +110,22 @@ def test_stream_trade_files_process_each_file_once(spark, small_dir):
     assert sorted(r["line_id"] for r in got.collect()) == sorted(r["line_id"] for r in expected.collect())
 
 
+def test_stream_trade_files_skip_redelivered_lines(spark):
+    """Files sent twice, in part and with other content; the lines are made up for this test."""
+    schema = "line_id long, file_name string, broker string, line_no long, line string"
+    first = [(k, "a.csv", "x", k, f"line {k}") for k in range(1, 5001)] + [(6000, None, "x", 1, "no name"), (6001, "b.csv", "x", None, "no number")]
+    again = [(7000 + k, "a.csv", "x", k, "sent again") for k in range(4000, 5003)] + [(9001, "b.csv", "x", 1, "late"), (9000, "b.csv", "x", 1, "first"), (9002, "b.csv", "x", None, "sent again")]
+    lines = spark.createDataFrame(first + again, schema)
+    base, paths = arriving_files(spark, lines.withColumn("part", (F.col("line_id") > 6500).cast("int")), "part", 2)
+    run = f"{base}/run"
+    for upto in (1, 2):
+        delivered = trade_stream.first_deliveries(feed(spark, base, paths, lines.schema, upto))
+        writer = delivered.writeStream.format("parquet").option("path", f"{run}/out").option("checkpointLocation", f"{run}/checkpoint").trigger(availableNow=True)
+        start_with_rocksdb(spark, writer).awaitTermination()
+    passed = [r["line_id"] for r in spark.read.parquet(f"{run}/out").collect()]
+    assert sorted(passed) == [*range(1, 5001), 6000, 6001, 9000, 12001, 12002]
+
+
 def test_stream_broker_totals(spark, small_dir):
     trades = read_table(spark, small_dir, "trades")
     base, paths = arriving_files(spark, trades, "ingest_seq", 3)

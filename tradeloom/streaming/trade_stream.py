@@ -11,13 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tradeloom.operators import validation
 from tradeloom.sources import broker_files
-from tradeloom.sources.sinks import path_exists
+from tradeloom.streaming.state import start_with_rocksdb
 
 VALIDATION_SCHEMA = "ingest_seq long, trade_id long, accepted boolean, reasons array<string>"
 
@@ -64,42 +65,74 @@ def start_validation_stream(trades: DataFrame, investors: DataFrame, out_dir: st
     )
 
 
+# Lines of a file are remembered in ranges of this length, as one bit each.
+LINES_PER_RANGE = 4096
+
+
+class FirstDeliveries(StatefulProcessor):
+    """Lets each line of a file range through once, whatever batch it comes in.
+
+    Of repeated lines in one batch the one with the smallest line_id passes.
+    The state is a bit per line, so it grows with the lines delivered and a
+    batch reads only the bits of the ranges that it touches.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.taken = handle.getValueState("taken", "bits binary")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        taken = np.zeros(LINES_PER_RANGE, bool)
+        if self.taken.exists():
+            bits = np.unpackbits(np.frombuffer(self.taken.get()[0], np.uint8))
+            taken[: len(bits)] = bits
+        fresh = None
+        for frame in rows:
+            new = frame[~taken[frame["place"].to_numpy(np.int64)]]
+            fresh = new if fresh is None else pd.concat([fresh, new])
+            # One row per line stays, so memory is bounded however often a file is sent.
+            fresh = fresh.sort_values("line_id", kind="stable").drop_duplicates("place")
+        if len(fresh):
+            taken[fresh["place"].to_numpy(np.int64)] = True
+            self.taken.update((np.packbits(taken).tobytes().rstrip(b"\0"),))
+            yield fresh.drop(columns=["place", "line_range"])
+
+    def close(self) -> None:
+        pass
+
+
+def first_deliveries(lines: DataFrame) -> DataFrame:
+    """The stream of lines without those whose file_name and line_no came before."""
+    # Lines without a number count as one line of their file.
+    number = F.coalesce("line_no", F.lit(-1))
+    placed = lines.withColumn("line_range", F.floor(number / LINES_PER_RANGE)).withColumn("place", F.pmod(number, F.lit(LINES_PER_RANGE)))
+    return placed.groupBy("file_name", "line_range").transformWithStateInPandas(FirstDeliveries(), lines.schema, "Append", "None")
+
+
 def start_trade_file_stream(lines: DataFrame, out_dir: str, checkpoint: str, layouts: dict | None = None):
     """Ingest each newly arrived broker file once, by file name, and archive its lines.
 
-    A file's content is its first delivery: per (file_name, line_no) the line
-    with the smallest line_id. Each batch keeps the first line of every key
-    it holds, drops keys already taken by earlier batches (so a file
-    delivered again under the same name adds nothing, and a file whose lines
-    straddle two batches is still complete), maps the lines with the broker
-    layouts, and writes rows, taken keys, processed file names and an archive
-    copy of the raw lines under the batch id. Earlier batches' keys are read
-    only for smaller batch ids, so replaying a batch gives the same output.
+    A file's content is its first delivery: per (file_name, line_no) the
+    first line to arrive, and within a batch the one with the smallest
+    line_id. So a file delivered again under the same name adds nothing, and
+    a file whose lines straddle two batches is still complete. The lines are
+    mapped with the broker layouts; rows, processed file names and an archive
+    copy of the raw lines are written under the batch id, where replaying a
+    batch replaces them.
     """
     layouts = layouts or broker_files.load_layouts()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = Window.partitionBy("file_name", "line_no").orderBy("line_id")
-        fresh = batch.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
-        taken_path = f"{out_dir}/taken_lines"
-        if path_exists(spark, taken_path):
-            taken = spark.read.parquet(taken_path).where(F.col("batch_id") < batch_id).select("file_name", "line_no")
-            fresh = fresh.join(taken, ["file_name", "line_no"], "left_anti")
         # The other outputs come from the archived lines, so the batch is worked out once.
         archive = f"{out_dir}/archive/batch_id={batch_id}"
-        fresh.write.mode("overwrite").parquet(archive)
-        fresh = spark.read.schema(fresh.schema).parquet(archive)
+        batch.write.mode("overwrite").parquet(archive)
+        fresh = batch.sparkSession.read.schema(batch.schema).parquet(archive)
         trades, quarantine = broker_files.ingest(fresh, layouts)
         trades.write.mode("overwrite").parquet(f"{out_dir}/trades/batch_id={batch_id}")
         quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
-        fresh.select("file_name", "line_no").write.mode("overwrite").parquet(f"{taken_path}/batch_id={batch_id}")
         fresh.select("file_name").distinct().write.mode("overwrite").parquet(f"{out_dir}/processed_files/batch_id={batch_id}")
 
-    return (
-        lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+    writer = first_deliveries(lines).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return start_with_rocksdb(lines.sparkSession, writer)
 
 
 def broker_daily_totals_stream(trades: DataFrame) -> DataFrame:
