@@ -59,10 +59,8 @@ def start_validation_stream(trades: DataFrame, investors: DataFrame, out_dir: st
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("accepted").parquet(f"{out_dir}/validated/batch_id={batch_id}")
 
-    return (
-        validation_stream(trades, investors).writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
+    writer = validation_stream(trades, investors).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    return start_with_rocksdb(trades.sparkSession, writer)
 
 
 # Lines of a file are remembered in ranges of this length, as one bit each.
