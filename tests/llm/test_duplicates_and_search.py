@@ -28,6 +28,17 @@ def test_top_k_equals_sorting_all_scores(spark):
     assert topk.top_k(rows.limit(0), queries, 7).count() == 0
 
 
+def test_top_k_counts_every_row_of_a_repeated_id(spark, tmp_path):
+    vectors = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (1, [0.5, 0.0]), (2, [0.25, 0.0]), (100, [2.0, 0.0]), (100, [2.0, 0.0])]
+    spark.createDataFrame(vectors, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = sorted(tuple(r) for r in topk.nearest_embeddings(spark, str(tmp_path)).collect())
+    expected = []
+    for n, (query, a) in enumerate(vectors):
+        best = sorted((-int(1024 * a[0]) * int(1024 * b[0]), k) for m, (k, b) in enumerate(vectors) if m != n)
+        expected += [(query, rank, k, -score) for rank, (score, k) in enumerate(best, 1) if query % 100 == 0]
+    assert got == sorted(expected)
+
+
 def test_vector_groups_equal_brute_force(spark):
     random = np.random.default_rng(5)
     centres = random.normal(size=(30, 32))
