@@ -93,6 +93,12 @@ def test_fifo_matches_queue_model_on_whole_table(spark, accepted_small, chunk_ro
     assert lots.fifo_matches(shuffled).count() == len(matches)
 
 
+def test_matching_brings_the_events_of_a_key_together_once(spark, accepted_small):
+    plan = lots.fifo_matches(accepted_small)._jdf.queryExecution().executedPlan().toString()
+    # An adaptive plan may be printed twice, as planned first and as it stands.
+    assert plan.split("Initial Plan")[0].split("InMemoryRelation")[0].count("Exchange hashpartitioning") == 1
+
+
 def test_chunks_follow_the_order_and_have_similar_sizes(spark, accepted_small):
     rows = lots.with_chunks(lots.trade_events(accepted_small), lots.KEYS, lots.TRADE_ORDER, 20).collect()
     by_key = collections.defaultdict(list)

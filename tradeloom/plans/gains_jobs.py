@@ -19,9 +19,9 @@ from tradeloom.sources.tables import read_table
 AS_OF = validation.DEFAULT_AS_OF
 
 
-def accepted_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted trades written once to the shared folder: FIFO reads them more than once."""
-    return cut_lineage(accepted(spark, data_dir))
+def accepted_table(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """What matching needs of accepted trades, and ``more`` columns, written once to the shared folder: FIFO reads them more than once."""
+    return cut_lineage(accepted(spark, data_dir).select(*lots.KEYS, "trade_id", "trade_date", "side", "quantity", "price", *more))
 
 
 def fifo_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def tax_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def investor_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statements per investor, written for distribution and read back."""
     trades = accepted_table(spark, data_dir)
-    gains = cut_lineage(tax.realized_gains(lots.fifo_matches(trades)))
+    # The statements and the tax report need sums only, so the single gains are not kept.
+    gains = cut_lineage(tax.summed_gains(tax.realized_gains(lots.fifo_matches(trades))))
     report = tax.tax_report(_tax(spark, data_dir, gains))
     statements = tax.investor_statements(
         read_table(spark, data_dir, "investors"), lots.fifo_open_lots(trades), gains, report
