@@ -165,3 +165,9 @@ def test_term_and_tax_year_boundaries(spark):
     df = spark.createDataFrame(pairs, "b date, s date")
     got = [(r[0], r[1]) for r in df.select(tax.term(df["b"], df["s"]), tax.tax_year(df["s"])).collect()]
     assert got == [("STCG", 2024), ("LTCG", 2024), ("STCG", 2024), ("STCG", 2025), ("LTCG", 2025)]
+
+
+def test_matching_passes_over_a_key_three_times(spark):
+    accepted = spark.createDataFrame([("I", "X", 1, dt.date(2021, 1, 1), "BUY", 5, D("2.00"))], ACCEPTED)
+    plan = lots.fifo_matches(accepted)._jdf.queryExecution().optimizedPlan().treeString()
+    assert plan.count("Window [") == 3

@@ -112,12 +112,16 @@ def fifo_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def _whole_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     zero, buy_qty, sell_qty = _sides(events)
-    run, ordered = _running(keys, order), Window.partitionBy(*keys).orderBy(*order)
-    rows = events.withColumn("bought", F.sum(buy_qty).over(run)).withColumn("_s", F.sum(sell_qty).over(run))
-    rows = rows.withColumn("matched_after", F.col("_s") - F.greatest(zero, F.max(F.col("_s") - F.col("bought")).over(run)))
+    run = _running(keys, order)
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    short = F.col("_s") - F.col("bought")
+    rows = events.withColumns({"bought": F.sum(buy_qty).over(run), "_s": F.sum(sell_qty).over(run)})
+    # Both peaks come from one pass over the key; a pass of its own for what was matched before each event costs as much again.
+    rows = rows.withColumns({"_peak": F.max(short).over(run), "_peak_before": F.max(short).over(earlier)})
+    before = F.col("_s") - sell_qty - F.greatest(zero, F.col("_peak_before"))
+    rows = rows.withColumns({"matched_after": F.col("_s") - F.greatest(zero, F.col("_peak")), "matched_before": before})
     return rows.select(
-        *events.columns, "bought", "matched_after", F.coalesce(F.lag("matched_after").over(ordered), zero).alias("matched_before"),
-        F.max("matched_after").over(Window.partitionBy(*keys)).alias("matched_total"))
+        *events.columns, "bought", "matched_after", "matched_before", F.max("matched_after").over(Window.partitionBy(*keys)).alias("matched_total"))
 
 
 def _chunked_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int) -> DataFrame:
@@ -171,12 +175,15 @@ def _chunked_positions(events: DataFrame, keys: Sequence[str], order: Sequence[s
 
 
 def _sweep(points: DataFrame, group: Sequence[str], end_col: str, carried: Sequence[str]) -> DataFrame:
-    """For start points sorted per group, the segment to the next point and the latest of each carried column."""
+    """For start points sorted per group, the segment to the next point and the latest of each carried column.
+
+    No segment goes beyond ``end_col``, which is the same for a whole group or one of the carried columns.
+    """
     order = [F.col("pos"), F.col("point_kind")]
     run = _running(group, order)
     ordered = Window.partitionBy(*group).orderBy(*order)
     segments = points.select(
-        *group, "pos", end_col,
+        *group, "pos", *[c for c in [end_col] if c not in carried],
         F.lead("pos").over(ordered).alias("next_pos"),
         *[F.last(c, ignorenulls=True).over(run).alias(c) for c in carried],
     )
@@ -207,11 +214,12 @@ def _matching_sides() -> tuple[Column, Column, Column, Column]:
 
 def _whole_pairs(positions: DataFrame, keys: Sequence[str], buy_fields: Sequence[str], sell_fields: Sequence[str]) -> DataFrame:
     """The sweep over all events of a key, which are still where their running quantities were computed."""
-    is_buy, takes_part, start, _ = _matching_sides()
+    is_buy, takes_part, start, stop = _matching_sides()
+    # Sells lie end to end, so the latest one tells where matching stops; the key's total would take another pass.
     points = positions.where(takes_part).select(
-        *keys, "matched_total", start.alias("pos"), F.when(is_buy, F.lit(0)).otherwise(F.lit(1)).alias("point_kind"),
+        *keys, F.when(~is_buy, stop).alias("sold_upto"), start.alias("pos"), F.when(is_buy, F.lit(0)).otherwise(F.lit(1)).alias("point_kind"),
         F.when(is_buy, F.struct(*buy_fields)).alias("buy"), F.when(~is_buy, F.struct(*sell_fields)).alias("sell"))
-    return _overlaps(_sweep(points, keys, "matched_total", ["buy", "sell"]), keys)
+    return _overlaps(_sweep(points, keys, "sold_upto", ["buy", "sell", "sold_upto"]), keys)
 
 
 def _overlaps(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
