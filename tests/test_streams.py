@@ -1,7 +1,9 @@
 """Streams equal their batch jobs, across a stop and restart part-way through."""
 
 import uuid
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tradeloom.operators import ledger, validation
@@ -9,7 +11,7 @@ from tradeloom.plans import stream_jobs
 from tradeloom.session import shared_dir
 from tradeloom.sources import broker_files
 from tradeloom.sources.tables import read_table
-from tradeloom.streaming import trade_stream
+from tradeloom.streaming import ledger_stream, trade_stream
 from tradeloom.streaming.state import STATE_STORE_KEY, start_with_rocksdb
 
 
@@ -75,6 +77,36 @@ def test_stream_ledger_folds_a_busy_account_in_pieces(spark):
     assert [r["seq"] for r in outcomes.where("status = 'LATE'").collect()] == [5]
 
 
+def test_one_call_folds_the_requests_of_many_accounts():
+    """Two batches of made-up deposits and debits of three accounts, of which one is unknown."""
+    class Stored:
+        value = None
+
+        def exists(self):
+            return self.value is not None
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    state = Stored()
+    accounts = ledger_stream.AccountLedger()
+    accounts.init(SimpleNamespace(getValueState=lambda name, schema: state))
+
+    def fold(rows):
+        frame = pd.DataFrame(rows, columns=["account_no", "seq", "check_code", "is_debit", "amount_cents", "opening_cents"]).assign(kind="X", has_amount=True)
+        done = pd.concat(accounts.handleInputRows((0,), iter([frame[:2], frame[2:]]), None))
+        return {(r.account_no, r.seq): (r.status, None if pd.isna(r.balance_cents) else r.balance_cents) for r in done.itertuples()}
+
+    assert fold([(7, 4, 0, True, 60, 100), (7, 2, 0, True, 50, 100), (3, 1, 0, False, 5, 0), (9, 3, 4, False, 5, 0)]) == {
+        (7, 2): ("OK", 50), (7, 4): ("INSUFFICIENT_BALANCE", 50), (3, 1): ("OK", 5), (9, 3): ("CUSTOMER_NOT_FOUND", None)}
+    assert fold([(5, 6, 0, True, 1, 1), (7, 3, 0, False, 9, 100), (7, 5, 0, True, 50, 100)]) == {
+        (5, 6): ("OK", 0), (7, 3): ("LATE", 50), (7, 5): ("OK", 0)}
+    assert fold([(3, 7, 0, True, 5, 0)]) == {(3, 7): ("OK", 0)}
+
+
 def test_stream_validation_catches_duplicates_across_batches(spark, small_dir):
     trades = read_table(spark, small_dir, "trades")
     investors = read_table(spark, small_dir, "investors")

@@ -1,11 +1,13 @@
 """The bank ledger over an endless request feed, with per-account state.
 
 Requests are parsed and checked natively and joined to the static account
-master; rows with a parsed account number are grouped by account and folded
-by ``AccountLedger`` with ``transformWithStateInPandas``. The state per
-account is ``(balance_cents, last_seq)``, kept in RocksDB and so outside the
-executors' heap, with no expiry, since balances never expire. A request whose
-seq is not above the account's last applied seq is LATE and not applied. Each
+master; rows with a parsed account number are grouped with those of other
+accounts and folded by ``AccountLedger`` with ``transformWithStateInPandas``.
+The state is a balance and the last applied seq per account, kept in RocksDB
+and so outside the executors' heap, with no expiry, since balances never
+expire. One call and one state entry serve all accounts of a group: a call for
+each account costs far more than folding its few requests. A request whose seq
+is not above the account's last applied seq is LATE and not applied. Each
 micro-batch's outcomes (and fraud alerts) are written to a folder named by
 batch id with overwrite, so a batch replayed after a failure replaces its own
 output and nothing is appended twice.
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -26,54 +29,76 @@ from tradeloom.operators import ledger_fold as fold
 from tradeloom.streaming.state import start_with_rocksdb
 
 STATUS_LATE = "LATE"
-STATE_SCHEMA = "balance_cents long, last_seq long"
+STATE_SCHEMA = "accounts binary, balances binary, last_seqs binary"
 OUT_SCHEMA = "seq long, account_no long, kind string, amount_cents long, has_amount boolean, status string, balance_cents long"
+# Groups over which accounts are dealt; a checkpoint only fits the number that it was written with.
+ACCOUNT_GROUPS = 2048
 # Requests folded and returned at a time.
 PIECE_REQUESTS = 16_384
 
 
 class AccountLedger(StatefulProcessor):
-    """Folds one account's requests of a micro-batch onto its stored balance.
+    """Folds the requests of a group of accounts in a micro-batch onto their stored balances.
 
     Requests may arrive in any order, so those of a batch are gathered before
-    they are sorted, as plain numbers of some 20 bytes a request. Everything
+    they are sorted, as plain numbers of some 30 bytes a request. Everything
     larger (balances, statuses, rows to return) exists for one piece at a time.
+    The state is three packed arrays, sorted by account.
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.account = handle.getValueState("account", STATE_SCHEMA)
+        self.ledger = handle.getValueState("ledger", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         kinds: dict[str | None, int] = {}
-        parts, opening = [], None
+        parts = []
         for frame in rows:
-            if opening is None:
-                opening = frame["opening_cents"].iloc[0]
             kind = [kinds.setdefault(k, len(kinds)) for k in frame["kind"]]
-            parts.append((frame["seq"].to_numpy(np.int64), frame["check_code"].to_numpy(np.int8), frame["is_debit"].to_numpy(bool),
-                          frame["amount_cents"].to_numpy(np.int64), frame["has_amount"].to_numpy(bool), np.array(kind, np.int32)))
+            parts.append((frame["account_no"].to_numpy(np.int64), frame["seq"].to_numpy(np.int64), frame["check_code"].to_numpy(np.int8),
+                          frame["is_debit"].to_numpy(bool), frame["amount_cents"].to_numpy(np.int64), frame["has_amount"].to_numpy(bool),
+                          frame["opening_cents"].to_numpy(np.int64), np.array(kind, np.int32)))
         columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
         parts.clear()
-        order = np.argsort(columns[0], kind="stable")
-        seq, codes, debit, amount, has_amount, kind = (c[order] for c in columns)
+        order = np.lexsort((columns[1], columns[0]))
+        account, seq, codes, debit, amount, has_amount, balance, kind = (c[order] for c in columns)
         names = np.array(list(kinds), object)
 
-        known = codes[0] != fold.NOT_FOUND
-        balance, last_seq = self.account.get() if self.account.exists() else (int(opening) if known else None, None)
-        for at in range(0, len(seq), PIECE_REQUESTS):
+        stored = [np.frombuffer(x, np.int64) for x in self.ledger.get()] if self.ledger.exists() else [np.zeros(0, np.int64)] * 3
+        first = np.flatnonzero(np.concatenate(([True], account[1:] != account[:-1])))
+        last = np.concatenate((first[1:], [len(account)])) - 1
+        # What is stored of each account that the batch touches; the balance of all others is their opening one.
+        place = np.searchsorted(stored[0], account[first])
+        seen = np.flatnonzero(np.isin(account[first], stored[0]))
+        applied = np.full(len(first), np.iinfo(np.int64).min)
+        balance[first[seen]], applied[seen] = stored[1][place[seen]], stored[2][place[seen]]
+
+        # Rows that repeat a seq, or come after a later one was applied, are late; they change nothing.
+        before = np.concatenate(([0], seq[:-1]))
+        before[first] = applied
+        known = codes != fold.NOT_FOUND
+        late = known & (seq <= np.maximum(before, np.repeat(applied, last - first + 1)))
+        codes[late] = fold.BALANCE_OK
+
+        def pieces() -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(seq), PIECE_REQUESTS):
+                piece = slice(at, at + PIECE_REQUESTS)
+                yield pa.RecordBatch.from_arrays([pa.array(c[piece]) for c in (account, codes, debit, amount, balance)], names=list(fold.FOLD_INPUTS))
+
+        after = np.zeros(len(seq), np.int64)
+        for at, done in zip(range(0, len(seq), PIECE_REQUESTS), fold.fold_partition(pieces())):
             piece = slice(at, at + PIECE_REQUESTS)
-            outcome = pd.DataFrame({"seq": seq[piece], "account_no": key[0], "kind": names[kind[piece]], "amount_cents": amount[piece], "has_amount": has_amount[piece]})
-            if not known:
-                yield outcome.assign(status=fold.STATUS_NOT_FOUND, balance_cents=pd.array([None] * len(outcome), dtype="Int64"))
-                continue
-            # Rows that repeat a seq, or come after a later one was applied, are late; they change nothing.
-            before = np.iinfo(np.int64).min if last_seq is None else last_seq
-            late = seq[piece] <= np.maximum.accumulate(np.concatenate(([before], seq[piece][:-1])))
-            statuses, after, _, balance = fold.fold_run(balance, np.where(late, fold.BALANCE_OK, codes[piece]), debit[piece], amount[piece])
-            last_seq = max(int(seq[piece][-1]), before)
-            yield outcome.assign(status=np.where(late, STATUS_LATE, np.array(fold.STATUS_NAMES)[statuses]), balance_cents=pd.array(after, dtype="Int64"))
-        if known:
-            self.account.update((balance, last_seq))
+            after[piece] = done["balance_cents"].fill_null(0).to_numpy()
+            yield pd.DataFrame({
+                "seq": seq[piece], "account_no": account[piece], "kind": names[kind[piece]], "amount_cents": amount[piece], "has_amount": has_amount[piece],
+                "status": np.where(late[piece], STATUS_LATE, done["status"].to_numpy(zero_copy_only=False)),
+                "balance_cents": pd.arrays.IntegerArray(after[piece].copy(), ~known[piece])})
+
+        touched = known[first]
+        latest = [account[last], after[last], np.maximum(seq[last], applied)]
+        # The batch's values come first, so that the first place of each account holds its latest ones.
+        merged = [np.concatenate((new[touched], old)) for new, old in zip(latest, stored)]
+        _, place = np.unique(merged[0], return_index=True)
+        self.ledger.update(tuple(c[place].tobytes() for c in merged))
 
     def close(self) -> None:
         pass
@@ -87,7 +112,8 @@ def ledger_outcomes_stream(requests: DataFrame, accounts: DataFrame) -> DataFram
     narrow = prepared.select(
         "account_no", "seq", "kind", "check_code", "is_debit", F.coalesce("amount_cents", F.lit(0)).alias("amount_cents"),
         F.col("amount_cents").isNotNull().alias("has_amount"), F.coalesce("opening_cents", F.lit(0)).alias("opening_cents"))
-    folded = narrow.groupBy("account_no").transformWithStateInPandas(AccountLedger(), OUT_SCHEMA, "Append", "None").select(
+    grouped = narrow.withColumn("account_group", F.pmod(F.xxhash64("account_no"), F.lit(ACCOUNT_GROUPS))).groupBy("account_group")
+    folded = grouped.transformWithStateInPandas(AccountLedger(), OUT_SCHEMA, "Append", "None").select(
         "seq", "account_no", "kind", F.when(F.col("has_amount"), ledger.from_cents(F.col("amount_cents"))).alias("amount"), "status",
         ledger.from_cents(F.col("balance_cents")).alias("balance_after")
     )
