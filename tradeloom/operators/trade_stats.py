@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.parsing import WIDE_MONEY
+from tradeloom.session import bring_together
 
 
 def trade_value():
@@ -38,8 +39,14 @@ def broker_side_totals(accepted: DataFrame) -> DataFrame:
     )
 
 
-def security_daily_turnover(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy("isin", "trade_date").agg(
+def security_daily_turnover(accepted: DataFrame, rows: int = 0) -> DataFrame:
+    """Totals and distinct investors per isin and trade date.
+
+    Most investors trade a security once a day, so counting them holds nearly
+    a row for each trade; ``rows``, the trades there may be, tells how many
+    tasks share them.
+    """
+    return bring_together(accepted, rows, "isin", "trade_date").groupBy("isin", "trade_date").agg(
         F.count(F.lit(1)).alias("trades"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum(trade_value()).cast(WIDE_MONEY).alias("value"),
