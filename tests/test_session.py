@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradeloom import session
-from tradeloom.operators import trade_stats, validation
+from tradeloom.operators import lots, trade_stats, validation
 
 
 def tasks_used(df):
@@ -29,6 +29,11 @@ def test_turnover_uses_more_tasks_for_more_trades(trades):
     assert {(r["trades"], r["investors"]) for r in turnover.collect()} == {(10, 10)}
 
 
+def test_matching_uses_more_tasks_for_more_trades(trades):
+    open_lots = lots.fifo_open_lots(trades)
+    assert tasks_used(open_lots) > 50 and open_lots.count() == 1000
+
+
 def test_validation_uses_more_tasks_for_more_trades(trades):
     others = [F.lit("").alias(c) for c in ("settlement_date", "security", "broker", "pan", "file_name", "received_at")]
     received = trades.select("*", F.col("trade_id").alias("ingest_seq"), *others).withColumn("trade_date", F.col("trade_date").cast("string"))

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.parsing import MONEY, WIDE_MONEY, ratio_half_up
-from tradeloom.session import cut_lineage
+from tradeloom.session import bring_together, cut_lineage
 
 KEYS = ["investor_id", "isin"]
 
@@ -49,17 +49,18 @@ def _running(keys: Sequence[str], order: Sequence[Column | str]):
 COUNTED_GROUPS = 1 << 16
 
 
-def busy_keys(events: DataFrame, keys: Sequence[str], chunk_rows: int) -> list[Row]:
-    """The keys with more than ``chunk_rows`` events, at most one for every ``chunk_rows`` rows.
+def busy_keys(events: DataFrame, keys: Sequence[str], chunk_rows: int) -> tuple[int, list[Row]]:
+    """The number of events, and the keys with more than ``chunk_rows`` of them, at most one for every ``chunk_rows`` rows.
 
     A busy key makes its whole group of keys busy, so keys are counted only in
     busy groups and the counts of all others never leave their task.
     """
     group = F.pmod(F.xxhash64(*keys), F.lit(COUNTED_GROUPS))
-    groups = [r[0] for r in events.groupBy(group.alias("_group")).count().where(F.col("count") > chunk_rows).collect()]
+    counts = events.groupBy(group.alias("_group")).count()
+    total, groups = counts.agg(F.sum("count"), F.collect_list(F.when(F.col("count") > chunk_rows, F.col("_group")))).first()
     if not groups:
-        return []
-    return events.where(group.isin(groups)).groupBy(*keys).count().where(F.col("count") > chunk_rows).drop("count").collect()
+        return total or 0, []
+    return total, events.where(group.isin(groups)).groupBy(*keys).count().where(F.col("count") > chunk_rows).drop("count").collect()
 
 
 def with_chunks(events: DataFrame, keys: Sequence[str], order: Sequence[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -100,13 +101,13 @@ def fifo_positions(events: DataFrame, keys: Sequence[str], order: Sequence[str],
     have more than ``chunk_rows`` events, ``_chunk`` tells the pieces into
     which theirs were cut; it is null for all other keys.
     """
-    busy = busy_keys(events, keys, chunk_rows)
+    total, busy = busy_keys(events, keys, chunk_rows)
     if not busy:
-        return _whole_positions(events, keys, order)
+        return _whole_positions(bring_together(events, total, *keys), keys, order)
     named = F.broadcast(events.sparkSession.createDataFrame(busy, events.select(*keys).schema))
     same = reduce(and_, [events[k].eqNullSafe(named[k]) for k in keys])
     cut = _chunked_positions(events.join(named, same, "left_semi"), keys, order, chunk_rows)
-    whole = _whole_positions(events.join(named, same, "left_anti"), keys, order)
+    whole = _whole_positions(bring_together(events.join(named, same, "left_anti"), total, *keys), keys, order)
     return cut.unionByName(whole.withColumn("_chunk", F.lit(None).cast(cut.schema["_chunk"].dataType)))
 
 
