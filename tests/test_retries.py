@@ -51,3 +51,18 @@ def test_null_keys_survive_a_combiner(spark):
     rows = spark.createDataFrame([("a", 1), (None, 2), (None, 3), ("a", 4)], schema)
     result = custom_keyed_job(rows, lambda batch: batch, total, schema, schema, combiner=total)
     assert {r["key"]: r["n"] for r in result.collect()} == {"a": 5, None: 5}
+
+
+def test_only_keys_with_many_pairs_are_combined(spark):
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("n", T.LongType())])
+
+    def total(pairs: pd.DataFrame) -> pd.DataFrame:
+        assert len(pairs) > 3
+        return pd.DataFrame({"key": [pairs["key"].iloc[0]], "n": [pairs["n"].sum()]})
+
+    def sizes(pairs: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"key": [pairs["key"].iloc[0]], "n": [len(pairs) * 1_000_000 + pairs["n"].sum()]})
+
+    rows = spark.createDataFrame([(k, 1) for k in ["a", "b", "c"] + ["hot"] * 30_000 + [None] * 500], schema).coalesce(1)
+    with_sizes = custom_keyed_job(rows, lambda batch: batch, sizes, schema, schema, combiner=total)
+    assert {r["key"]: r["n"] for r in with_sizes.collect()} == {"a": 1_000_001, "b": 1_000_001, "c": 1_000_001, "hot": 1_030_000, None: 1_000_500}

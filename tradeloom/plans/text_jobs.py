@@ -85,8 +85,10 @@ def totals_mapper(batch: pd.DataFrame) -> pd.DataFrame:
 
 
 def totals_combiner(pairs: pd.DataFrame) -> pd.DataFrame:
-    summed = pairs.drop(columns=["key"]).sum()
-    return pd.DataFrame([{"key": pairs["key"].iloc[0], **{c: int(summed[c]) for c in summed.index}}])
+    # Summed as one array: this runs for every security, mostly on few rows.
+    names = TOTALS_PAIRS.names[1:]
+    summed = pairs[names].to_numpy("int64").sum(axis=0)
+    return pd.DataFrame({"key": [pairs["key"].iloc[0]], **{c: [n] for c, n in zip(names, summed)}})
 
 
 def custom_keyed_job(spark: SparkSession, data_dir: str) -> DataFrame:
