@@ -50,6 +50,22 @@ def test_a_lost_repeated_row_counts_as_a_change(spark, tmp_path):
     assert contents(table.read()) == [("a", 1, 1)]
 
 
+def test_values_that_trade_places_with_nulls_count_as_a_change(spark, tmp_path):
+    table = table_of(spark, tmp_path / "t", [("a", 1, None)])
+    assert len(table.replace(table.buckets_of(table.read()), spark.createDataFrame([("a", None, 1)], table.schema))) == 1
+    assert contents(table.read()) == [("a", None, 1)]
+
+
+def test_rows_are_compared_without_being_moved(spark, tmp_path):
+    def compared_rows(rows):
+        table = table_of(spark, tmp_path / f"t{rows}", [(f"o{k % 4}", k, k) for k in range(rows)], buckets=4)
+        content = table._content(table._stored(None))
+        assert sum(n for n, *_ in content.values()) == rows
+        return len(content)
+
+    assert compared_rows(100) == compared_rows(1000) <= 4
+
+
 def test_buckets_can_be_emptied_and_filled_again(spark, tmp_path):
     table = table_of(spark, tmp_path / "t", [("a", 1, 1), ("b", 2, 2)], buckets=64)
     own = table.buckets_of(spark.createDataFrame([("a",)], "owner string"))

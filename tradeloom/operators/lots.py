@@ -406,5 +406,5 @@ def merge_holdings(target: DataFrame, run_lots: DataFrame, touched: DataFrame) -
     run twice gives the same table.
     """
     keys = ["lot_source", "lot_id"]
-    untouched = target.join(touched.select(*keys).distinct(), keys, "left_anti")
+    untouched = target.join(touched.select(*keys), keys, "left_anti")
     return untouched.unionByName(run_lots.select(*target.columns))

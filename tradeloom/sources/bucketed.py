@@ -49,22 +49,25 @@ class BucketedTable:
         Only these are written again; the files of all others stay as they
         are. After a failure half-way, the same call completes the change.
         """
-        names = [*self.schema.names, "bucket"]
         # Written first, so that the merge is worked out once and its input may be replaced.
-        new = cut_lineage(rows.select(*self.schema.names, self.bucket().alias("bucket")))
-        # Each row counts once for the new content and once against it for the old, repeated rows included.
-        both = new.withColumn("n", F.lit(1)).unionByName(self._stored(buckets).select(*names).withColumn("n", F.lit(-1)))
-        same = both.groupBy(*[F.col(c).alias(f"c{k}") for k, c in enumerate(names)]).agg(F.sum("n").alias("n"))
-        changed = sorted(r[0] for r in same.where("n != 0").select(f"c{len(names) - 1}").distinct().collect())
+        new = cut_lineage(rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema], self.bucket().alias("bucket")))
+        before, after = self._content(self._stored(buckets)), self._content(new)
+        changed = sorted(b for b in {*before, *after} if before.get(b) != after.get(b))
         if not changed:
             return []
         inside = new.where(F.col("bucket").isin(changed))
-        filled = {r[0] for r in inside.select("bucket").distinct().collect()}
         # Overwriting leaves folders alone for which no row comes, so an emptied bucket gets one that readers skip.
-        fillers = self.spark.createDataFrame([(b, False) for b in changed if b not in filled], "bucket int, is_row boolean")
+        fillers = self.spark.createDataFrame([(b, False) for b in changed if b not in after], "bucket int, is_row boolean")
         self._write(inside.withColumn("is_row", F.lit(True)).unionByName(fillers, allowMissingColumns=True), "overwrite")
         return changed
 
+    def _content(self, rows: DataFrame) -> dict[int, tuple]:
+        """What each bucket holds, as its number of rows and two sums of their hashes: rows need not be moved to be compared."""
+        # Hashes pass over nulls, so it is told apart which columns are null.
+        values = [*self.schema.names, *[F.col(c).isNull() for c in self.schema.names]]
+        sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2)]
+        return {r[0]: tuple(r[1:]) for r in rows.groupBy("bucket").agg(F.count("*"), *sums).collect()}
+
     def _stored(self, buckets: list[int] | None) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField("is_row", T.BooleanType()), T.StructField("bucket", T.IntegerType())])
         stored = self.spark.read.schema(schema).parquet(self.path).where("is_row")
