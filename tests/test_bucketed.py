@@ -106,6 +106,26 @@ def test_a_run_leaves_investors_without_trades_alone(spark, tmp_path):
     assert files_by_bucket(table.path) == after
 
 
+def test_a_run_that_is_merged_twice_is_matched_once(spark, tmp_path, monkeypatch):
+    """A lot of no investor, one that comes twice and one that is sold out are among them."""
+    matched, day = [], dt.date(2024, 1, 2)
+    carry = gains_jobs.lots.carry_open_lots
+    monkeypatch.setattr(gains_jobs.lots, "carry_open_lots", lambda *a, **b: matched.append(1) or carry(*a, **b))
+    opening = spark.createDataFrame(
+        [(1, "a", "IN1", day, Decimal(10), Decimal(100)), (2, None, "IN1", day, Decimal(5), Decimal(50)), *[(3, "b", "IN1", day, Decimal(4), Decimal(40))] * 2],
+        "lot_id long, investor_id string, isin string, acquired date, quantity decimal(18,4), total_cost decimal(18,2)")
+    trades = spark.createDataFrame(
+        [(6, "a", "IN1", day, "SELL", 10, Decimal(12)), (7, "b", "IN1", day, "BUY", 2, Decimal(9)), (8, "b", "IN1", day, "SELL", 5, Decimal(12))],
+        "trade_id long, investor_id string, isin string, trade_date date, side string, quantity long, price decimal(18,2)")
+    first = gains_jobs.holdings_table(opening)
+    table = BucketedTable(spark, str(tmp_path / "holdings"), first.schema, "investor_id", 32)
+    table.create(first)
+    assert gains_jobs.merge_run(table, opening, trades, times=2) == []
+    assert len(matched) == 1
+    assert contents(table.read().select("lot_source", "lot_id", "investor_id", "quantity", "total_cost")) == [
+        ("LOT", 2, None, Decimal(5), Decimal(50)), ("LOT", 3, "b", Decimal(3), Decimal(30)), ("TRADE", 7, "b", Decimal(2), Decimal(18))]
+
+
 def test_validated_rows_are_counted_while_written(spark, small_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, logger=trade_jobs.log.name):
         table = trade_jobs.write_validated(trade_jobs.validated_trades(spark, small_dir), str(tmp_path / "v"))

holdings_upsert: match a run once, however often it is merged

Symptom: The job read its trades again and again: both merges of the same run looked for its investors, matched all its trades and listed all its lots.
Evidence: On 232,760 trades, 3,039,652 rows were read and 46 MB shuffled. The second merge repeated the whole matching, and each write of the table read its rows once more to find ranges.
Fix: What a run leaves of every lot is worked out and stored once; both merges read it, and the second one is still carried out and compared. Buckets are written after rebalancing, which needs no first pass and splits large buckets.
Effect: at 1 GB of input CPU 1245 -> 1118 s, shuffle 4.32 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.29 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6017 -> 4408 s, shuffle 31.90 -> 25.58 GB, spill 10.89 -> 5.85 GB, read 22.50 -> 18.22 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 1980 -> 1879 MB; with hot keys, at 1 GB of input CPU 1362 -> 987 s, shuffle 4.32 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.11 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -382,18 +382,19 @@ def carry_fifo_matches(lots: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def carry_open_lots(lots: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Lots and buys with shares left after the run, costed pro rata from the original lot."""
+def carry_open_lots(lots: DataFrame, accepted: DataFrame, sold_out: bool = False) -> DataFrame:
+    """Lots and buys with shares left after the run, costed pro rata from the original lot; ``sold_out`` adds those without any."""
     positions = fifo_positions(carried_events(lots, accepted), KEYS, CARRY_ORDER)
     remaining = F.least(F.col("qty"), F.greatest(F.col("bought") - F.col("matched_total"), F.lit(0)))
-    return positions.where(F.col("side") == "BUY").select(
+    after = positions.where(F.col("side") == "BUY").select(
         F.col("source").alias("lot_source"), F.col("event_id").alias("lot_id"), "investor_id", "isin",
         F.col("event_date").alias("acquired"),
         remaining.cast("decimal(18,4)").alias("quantity"),
         _lot_cost(remaining, F.col("lot_qty"), F.col("lot_cost"), F.col("price")).cast(MONEY).alias("total_cost"),
         F.col("lot_qty").cast("decimal(18,4)").alias("original_quantity"),
         F.coalesce(F.col("lot_cost"), (F.col("lot_qty") * F.col("price"))).cast(MONEY).alias("original_cost"),
-    ).where(F.col("quantity") > 0)
+    )
+    return after if sold_out else after.where(F.col("quantity") > 0)
 
 
 def merge_holdings(target: DataFrame, run_lots: DataFrame, touched: DataFrame) -> DataFrame:

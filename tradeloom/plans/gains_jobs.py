@@ -97,23 +97,27 @@ def holdings_table(opening: DataFrame) -> DataFrame:
     ).where(F.col("quantity") > 0)
 
 
-def apply_run(target: DataFrame, opening: DataFrame, trades: DataFrame) -> DataFrame:
-    """Holdings after merging one run: consumed lots shrink or go, new open buys are inserted."""
-    run_lots = lots.carry_open_lots(opening, trades).select(*HOLDINGS_COLUMNS)
-    touched = lots.carried_events(opening, trades).where(F.col("side") == "BUY").select(
-        F.col("source").alias("lot_source"), F.col("event_id").alias("lot_id")
-    )
-    return lots.merge_holdings(target.select(*HOLDINGS_COLUMNS), run_lots, touched)
+def apply_run(target: DataFrame, considered: DataFrame) -> DataFrame:
+    """Holdings after merging one run: consumed lots shrink or go, new open buys are inserted.
+
+    ``considered`` has all lots and buys of the run with the shares left of them.
+    """
+    return lots.merge_holdings(target.select(*HOLDINGS_COLUMNS), considered.where(F.col("quantity") > 0), considered)
 
 
-def merge_run(table: BucketedTable, opening: DataFrame, trades: DataFrame) -> list[int]:
-    """Merge one run into the stored holdings and return the buckets that changed.
+def merge_run(table: BucketedTable, opening: DataFrame, trades: DataFrame, times: int = 1) -> list[int]:
+    """Merge one run into the stored holdings, ``times`` times over, and return the buckets that the last merge changed.
 
     Lots of investors without trades stay as they are, so only the buckets of
     those who traded are read and matched, and only changed ones are written.
+    The run is matched once, however often it is merged.
     """
     buckets = table.buckets_of(trades)
-    return table.replace(buckets, apply_run(table.read(buckets), opening.where(table.bucket().isin(buckets)), trades))
+    considered = cut_lineage(lots.carry_open_lots(opening.where(table.bucket().isin(buckets)), trades, sold_out=True).select(*HOLDINGS_COLUMNS))
+    changed = []
+    for _ in range(times):
+        changed = table.replace(buckets, apply_run(table.read(buckets), considered))
+    return changed
 
 
 def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +127,7 @@ def holdings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     first = holdings_table(opening)
     table = BucketedTable(spark, f"{new_run_dir(spark, 'holdings')}/holdings", first.schema, "investor_id", HOLDINGS_BUCKETS)
     table.create(first)
-    merge_run(table, opening, trades)
-    if again := merge_run(table, opening, trades):
+    if again := merge_run(table, opening, trades, times=2):
         raise RuntimeError(f"merging the same run again changed buckets {again} of {table.path}")
     return table.read()
 

@@ -74,6 +74,5 @@ class BucketedTable:
         return stored if buckets is None else stored.where(F.col("bucket").isin(buckets))
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Ranges give a small bucket one file and spread a large one over several tasks.
-        spread = rows.repartitionByRange("bucket", *self.schema.names[:2])
-        spread.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
+        # Rebalancing gives a small bucket one file and spreads a large one over several tasks, without a first pass to find ranges.
+        rows.hint("rebalance", "bucket").write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
